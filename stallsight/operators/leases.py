@@ -75,14 +75,20 @@ def rent_to_market_gap(flagged: DataFrame) -> DataFrame:
 
 
 def lease_term_stats(flagged: DataFrame) -> DataFrame:
-    """Count, mean, min, median and max lease term per category and month."""
-    return (flagged.filter(F.col("term_months").isNotNull())
-            .groupBy("category", "period")
-            .agg(F.count("*").alias("leases"),
-                 F.avg("term_months").alias("mean_term"),
-                 F.min("term_months").alias("min_term"),
-                 F.percentile("term_months", 0.5).alias("median_term"),
-                 F.max("term_months").alias("max_term")))
+    """Count, mean, min, median and max lease term per category and month.
+
+    The median is exact, computed over distinct term values (see
+    :func:`stallsight.operators.stats.exact_quantiles`).
+    """
+    from stallsight.operators.stats import exact_quantiles
+
+    terms = flagged.filter(F.col("term_months").isNotNull())
+    keys = ["category", "period"]
+    moments = (terms.groupBy(*keys)
+               .agg(F.count("*").alias("leases"), F.avg("term_months").alias("mean_term"),
+                    F.min("term_months").alias("min_term"), F.max("term_months").alias("max_term")))
+    median = exact_quantiles(terms, keys, "term_months", {"median_term": 0.5}).drop("n")
+    return moments.join(median, keys).select(*keys, "leases", "mean_term", "min_term", "median_term", "max_term")
 
 
 def new_properties_by_period(properties: DataFrame) -> DataFrame:

@@ -22,8 +22,10 @@ from stallsight.functions import columns as C
 from stallsight.operators import competitors as comp
 from stallsight.operators import kpis as K
 from stallsight.operators import leases as L
+from stallsight.operators import panel as W
 from stallsight.operators import pricing as P
 from stallsight.operators import reports as R
+from stallsight.operators import stats as ST
 from stallsight.operators import uploads as U
 from stallsight.sources.tables import Sources
 
@@ -360,3 +362,75 @@ def price_position_vs_competitors(spark: SparkSession, base_path: str) -> DataFr
     p = Portfolio(spark, base_path)
     return rounded(P.price_position(comp.attach_competitor_prices(p.kpis, p.comps)),
                    "current_price", "comp_price", "gap", "ratio")
+
+
+# --- statistics --------------------------------------------------------------
+
+def kpi_column_profile(spark: SparkSession, base_path: str) -> DataFrame:
+    """Type and non-null count of every KPI column."""
+    return ST.column_profile(Portfolio(spark, base_path).kpis)
+
+
+def kpi_summary_stats(spark: SparkSession, base_path: str) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of each KPI per category and month."""
+    return rounded(ST.summary_stats(Portfolio(spark, base_path).kpis),
+                   "mean", "stddev", "min", "q1", "median", "q3", "max")
+
+
+def kpi_correlations(spark: SparkSession, base_path: str) -> DataFrame:
+    """Pearson correlation of every KPI pair per category."""
+    return rounded(ST.correlation_matrix(Portfolio(spark, base_path).kpis), "r")
+
+
+def occupancy_histogram(spark: SparkSession, base_path: str, bins: int = 10) -> DataFrame:
+    """Ten equal-width occupancy bins per category and month."""
+    return rounded(ST.histogram(Portfolio(spark, base_path).kpis, ["category", "period"], "occupancy_pct", bins),
+                   "lower", "upper")
+
+
+def occupancy_density(spark: SparkSession, base_path: str, points: int = 200) -> DataFrame:
+    """Kernel density curve of occupancy per category and month."""
+    return rounded(ST.density_curve(Portfolio(spark, base_path).kpis, ["category", "period"],
+                                    "occupancy_pct", points), "x", "density")
+
+
+def approx_occupancy_quantiles(spark: SparkSession, base_path: str) -> DataFrame:
+    """Approximate occupancy quantiles per category and month."""
+    return ST.approx_quantiles(Portfolio(spark, base_path).kpis, ["category", "period"], "occupancy_pct")
+
+
+def approx_distinct_units(spark: SparkSession, base_path: str) -> DataFrame:
+    """Estimated distinct units per category and year."""
+    leases = Portfolio(spark, base_path).leases
+    return (ST.approx_distinct(leases, ["category", F.year("period").alias("year")],
+                               F.struct("property_code", "unit_code"))
+            .select("category", F.col("year").cast("int").alias("year"),
+                    F.col("distinct_units").cast("long").alias("distinct_units")))
+
+
+def market_rent_percentiles(spark: SparkSession, base_path: str) -> DataFrame:
+    """Median and 90th percentile asking rent per category and month."""
+    leases = Portfolio(spark, base_path).leases
+    rents = leases.filter(F.col("market_rent").isNotNull() & (F.col("market_rent") != 0))
+    q = ST.exact_quantiles(rents, ["category", "period"], "market_rent", {"p50": 0.5, "p90": 0.9})
+    return rounded(q.select("category", "period", F.col("n").cast("long").alias("units"), "p50", "p90"),
+                   "p50", "p90")
+
+
+# --- panels ------------------------------------------------------------------
+
+def wide_kpi_panel(spark: SparkSession, base_path: str, category: str = C.INDOOR) -> DataFrame:
+    """One category's KPI panel: a row per property, competitor years, nine columns per month."""
+    p = Portfolio(spark, base_path)
+    return W.wide_panel(p.kpis, p.comps, category)
+
+
+def kpi_panel_unpivot(spark: SparkSession, base_path: str) -> DataFrame:
+    """Long KPI rows read back from each category's wide panel."""
+    p = Portfolio(spark, base_path)
+    kpis = p.kpis.cache()
+    parts = [W.from_wide_panel(W.wide_panel(kpis, None, c)) for c in C.CATEGORIES]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return rounded(out, "current_price")

@@ -533,3 +533,86 @@ SELECT s.property_code, s.upload_id, k.period, s.sheet_occupied, k.occupied_unit
        s.sheet_occupied - k.occupied_units AS difference
 FROM sheet s JOIN kpis k ON k.property_code = s.property_code AND k.category = 'Storage'
                         AND k.period = (SELECT period FROM latest)"""
+
+_METRICS = ["total_units", "occupied_units", "occupancy_pct", "new_leases", "ending_leases",
+            "market_price", "current_price", "turnover_pct", "ending_lease_rate_pct"]
+_KPI_TYPES = [("property_code", "string"), ("category", "string"), ("period", "date")] + [
+    (m, "bigint" if m in ("total_units", "occupied_units", "new_leases", "ending_leases") else "double")
+    for m in _METRICS]
+
+_LONG = _KPIS + ",\nlong_kpis AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT category, period, property_code, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM kpis"
+    for m in _METRICS) + "\n)"
+
+KPI_COLUMN_PROFILE_SQL = f"WITH {_KPIS}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, CAST(count({c}) AS BIGINT) AS non_null, "
+    f"CAST(count(*) AS BIGINT) AS rows FROM kpis" for c, t in _KPI_TYPES)
+
+KPI_SUMMARY_STATS_SQL = f"""WITH {_LONG}
+SELECT category, period, metric, CAST(count(*) AS BIGINT) AS n, round(avg(value), 6) AS mean,
+       round(stddev_samp(value), 6) AS stddev, round(min(value), 6) AS min,
+       round(quantile_cont(value, 0.25), 6) AS q1, round(quantile_cont(value, 0.5), 6) AS median,
+       round(quantile_cont(value, 0.75), 6) AS q3, round(max(value), 6) AS max
+FROM long_kpis GROUP BY ALL"""
+
+KPI_CORRELATIONS_SQL = f"""WITH {_LONG}
+SELECT a.category, a.metric AS metric_a, b.metric AS metric_b, CAST(count(*) AS BIGINT) AS n,
+       round(CASE WHEN count(*) < 2 OR stddev_samp(a.value) = 0 OR stddev_samp(b.value) = 0 THEN NULL
+                  WHEN a.metric = b.metric THEN 1.0
+                  ELSE greatest(-1.0, least(1.0, corr(a.value, b.value))) END, 6) AS r
+FROM long_kpis a JOIN long_kpis b
+  ON a.category = b.category AND a.period = b.period AND a.property_code = b.property_code
+GROUP BY a.category, a.metric, b.metric"""
+
+OCCUPANCY_HISTOGRAM_SQL = f"""WITH {_KPIS},
+rng AS (
+  SELECT category, period,
+         CASE WHEN min(occupancy_pct) = max(occupancy_pct) THEN min(occupancy_pct) - 0.5 ELSE min(occupancy_pct) END AS start,
+         CASE WHEN min(occupancy_pct) = max(occupancy_pct) THEN max(occupancy_pct) + 0.5 ELSE max(occupancy_pct) END AS stop
+  FROM kpis GROUP BY ALL
+),
+binned AS (
+  SELECT k.category, k.period,
+         least(9, CAST(floor((k.occupancy_pct - r.start) / ((r.stop - r.start) / 10.0)) AS INTEGER)) AS bin
+  FROM kpis k JOIN rng r USING (category, period)
+)
+SELECT r.category, r.period, CAST(b.bin AS INTEGER) AS bin,
+       round(r.start + b.bin * ((r.stop - r.start) / 10.0), 6) AS lower,
+       round(r.start + (b.bin + 1) * ((r.stop - r.start) / 10.0), 6) AS upper,
+       CAST((SELECT count(*) FROM binned x WHERE x.category = r.category AND x.period = r.period
+                                              AND x.bin = b.bin) AS BIGINT) AS count
+FROM rng r CROSS JOIN (SELECT unnest(range(10)) AS bin) b"""
+
+OCCUPANCY_DENSITY_SQL = f"""WITH {_KPIS},
+g AS (
+  SELECT category, period, count(*) AS n, stddev_samp(occupancy_pct) AS s,
+         min(occupancy_pct) AS lo, max(occupancy_pct) AS hi,
+         stddev_samp(occupancy_pct) * pow(count(*), -0.2) AS h
+  FROM kpis GROUP BY ALL HAVING count(*) >= 2 AND stddev_samp(occupancy_pct) > 0
+),
+dgrid AS (
+  SELECT category, period, n, h, p AS point,
+         (lo - 3 * h) + p * ((hi - lo + 6 * h) / 199.0) AS x
+  FROM g CROSS JOIN (SELECT unnest(range(200)) AS p)
+)
+SELECT dgrid.category, dgrid.period, CAST(point AS INTEGER) AS point, round(x, 6) AS x,
+       round(avg(exp(-pow((x - k.occupancy_pct) / h, 2) / 2)) / (h * sqrt(2 * pi())), 6) AS density
+FROM dgrid JOIN kpis k ON k.category = dgrid.category AND k.period = dgrid.period
+GROUP BY dgrid.category, dgrid.period, point, x, h"""
+
+MARKET_RENT_PERCENTILES_SQL = f"""WITH {_LEASES}
+SELECT category, period, CAST(count(*) AS BIGINT) AS units,
+       round(quantile_cont(market_rent, 0.5), 6) AS p50, round(quantile_cont(market_rent, 0.9), 6) AS p90
+FROM leases WHERE market_rent IS NOT NULL AND market_rent <> 0 GROUP BY ALL"""
+
+KPI_PANEL_UNPIVOT_SQL = f"""WITH {_KPIS},
+props AS (SELECT DISTINCT category, property_code FROM kpis),
+months AS (SELECT DISTINCT category, period FROM kpis)
+SELECT p.property_code, p.category, m.period,
+  coalesce(k.total_units, 0) AS total_units, coalesce(k.occupied_units, 0) AS occupied_units,
+  coalesce(k.occupancy_pct, 0.0) AS occupancy_pct, coalesce(k.new_leases, 0) AS new_leases,
+  coalesce(k.ending_leases, 0) AS ending_leases, coalesce(k.market_price, 0.0) AS market_price,
+  coalesce(k.current_price, 0.0) AS current_price, coalesce(k.turnover_pct, 0.0) AS turnover_pct,
+  coalesce(k.ending_lease_rate_pct, 0.0) AS ending_lease_rate_pct
+FROM props p JOIN months m USING (category)
+LEFT JOIN kpis k ON k.property_code = p.property_code AND k.category = p.category AND k.period = m.period"""
