@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +23,13 @@ from stallsight.functions import columns as C
 from stallsight.operators import competitors as comp
 from stallsight.operators import kpis as K
 from stallsight.operators import leases as L
+from stallsight.operators import model as M
 from stallsight.operators import panel as W
 from stallsight.operators import pricing as P
 from stallsight.operators import reports as R
 from stallsight.operators import stats as ST
 from stallsight.operators import uploads as U
+from stallsight.sources.storage import run_folder
 from stallsight.sources.tables import Sources
 
 FLOAT_DIGITS = 6
@@ -434,3 +437,201 @@ def kpi_panel_unpivot(spark: SparkSession, base_path: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return rounded(out, "current_price")
+
+
+# --- occupancy model ---------------------------------------------------------
+
+class OccupancyModels:
+    """Per-category features, split, forest, importances and refit for one target month."""
+
+    def __init__(self, portfolio: Portfolio, period=None, history_only: bool = False):
+        self.p = portfolio
+        self.period = period or self.p.latest.first()["period"]
+        self.history_only = history_only
+
+    @cached_property
+    def kpis(self) -> DataFrame:
+        return self.p.kpis.cache()
+
+    @cached_property
+    def comps(self) -> DataFrame:
+        return self.p.comps.cache()
+
+    @cached_property
+    def features(self) -> dict:
+        return {c: self._features(c) for c in C.CATEGORIES}
+
+    def _features(self, category):
+        fs = M.build_features(self.kpis, self.comps, category, self.period, self.history_only)
+        fs.rows = fs.rows.cache()
+        return fs
+
+    @cached_property
+    def split(self) -> DataFrame:
+        props = None
+        for c, fs in self.features.items():
+            part = fs.rows.select(F.lit(c).alias("category"), "property_code")
+            props = part if props is None else props.unionByName(part)
+        return M.split_train_test(props).cache()
+
+    def train_test(self, category):
+        fs = self.features[category]
+        flags = self.split.filter(F.col("category") == category).select("property_code", "is_test")
+        rows = fs.rows.join(flags, "property_code")
+        return rows.filter(~F.col("is_test")), rows.filter(F.col("is_test"))
+
+    @cached_property
+    def fitted(self) -> dict:
+        out = {}
+        for c, fs in self.features.items():
+            train, _ = self.train_test(c)
+            out[c] = M.fit_forest(train, fs.names)
+        return out
+
+    @cached_property
+    def ranking(self) -> DataFrame:
+        parts = [M.importances(self.p.spark, self.fitted[c], self.features[c].names, c) for c in C.CATEGORIES]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out.cache()
+
+    def selected(self, threshold: float = 0.01) -> DataFrame:
+        return M.select_features(self.ranking, threshold)
+
+    @cached_property
+    def refitted(self) -> dict:
+        chosen = {c: [] for c in C.CATEGORIES}
+        for r in self.selected().orderBy("rank").collect():
+            chosen[r["category"]].append(r["feature"])
+        out = {}
+        for c in C.CATEGORIES:
+            train, _ = self.train_test(c)
+            out[c] = (chosen[c], M.fit_forest(train, chosen[c]))
+        return out
+
+    def test_predictions(self) -> DataFrame:
+        parts = []
+        for c in C.CATEGORIES:
+            _, test = self.train_test(c)
+            names, model = self.refitted[c]
+            parts.append(model.transform(test).select(
+                F.lit(c).alias("category"), "property_code",
+                F.col("label").alias("actual"), F.col("prediction").alias("predicted")))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+
+def occupancy_features(spark: SparkSession, base_path: str, history_only: bool = False) -> DataFrame:
+    """Label and feature values per property for each category at the latest month."""
+    models = OccupancyModels(Portfolio(spark, base_path), history_only=history_only)
+    parts = [M.features_long(fs) for fs in models.features.values()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return rounded(out, "value")
+
+
+def train_test_split(spark: SparkSession, base_path: str) -> DataFrame:
+    """Seeded, repeatable split of each category's properties."""
+    return OccupancyModels(Portfolio(spark, base_path)).split
+
+
+def occupancy_model_fit(spark: SparkSession, base_path: str) -> DataFrame:
+    """Fit the occupancy forest per category and report its shape."""
+    models = OccupancyModels(Portfolio(spark, base_path))
+    rows = []
+    for c, model in models.fitted.items():
+        forest = model.stages[-1]
+        train, test = models.train_test(c)
+        rows.append((c, len(models.features[c].names), forest.getNumTrees, int(forest.totalNumNodes),
+                     train.count(), test.count()))
+    return spark.createDataFrame(rows, "category string, features int, trees int, total_nodes int, "
+                                       "train_rows bigint, test_rows bigint")
+
+
+def feature_importance_ranking(spark: SparkSession, base_path: str) -> DataFrame:
+    """Features ranked by forest importance per category."""
+    return OccupancyModels(Portfolio(spark, base_path)).ranking
+
+
+def selected_features(spark: SparkSession, base_path: str, threshold: float = 0.01) -> DataFrame:
+    """Features whose importance exceeds the threshold, kept for the refit."""
+    return OccupancyModels(Portfolio(spark, base_path)).selected(threshold)
+
+
+def occupancy_test_predictions(spark: SparkSession, base_path: str) -> DataFrame:
+    """Refit forest's predictions for the held-out test properties."""
+    return rounded(OccupancyModels(Portfolio(spark, base_path)).test_predictions(), "predicted")
+
+
+def score_occupancy_batch(spark: SparkSession, base_path: str, model_dir: str | None = None) -> DataFrame:
+    """Store each category's refit model, load it back and score every property of the month."""
+    models = OccupancyModels(Portfolio(spark, base_path))
+    model_dir = model_dir or run_folder(spark, "models")
+    parts = []
+    for c in C.CATEGORIES:
+        names, model = models.refitted[c]
+        path = f"{model_dir}/{c.replace(' ', '_').lower()}"
+        model.write().overwrite().save(path)
+        loaded = PipelineModel.load(path)
+        parts.append(loaded.transform(models.features[c].rows).select(
+            F.lit(c).alias("category"), "property_code", F.lit(models.period).alias("period"),
+            F.col("prediction").alias("predicted")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return rounded(out, "predicted")
+
+
+def _stand_in_scores(p: Portfolio) -> DataFrame:
+    """Last month's occupancy as the prediction of this month's, at the latest month."""
+    now = p.kpis_at_latest.select("property_code", "category", "period", F.col("occupancy_pct").alias("actual"))
+    prev = p.kpis.select("property_code", "category", F.add_months("period", 1).alias("period"),
+                         F.col("occupancy_pct").alias("predicted"))
+    return now.join(prev, ["property_code", "category", "period"]).drop("period")
+
+
+def prediction_residuals(spark: SparkSession, base_path: str) -> DataFrame:
+    """Actual, predicted and residual occupancy with per-category ranges."""
+    res = M.residuals(_stand_in_scores(Portfolio(spark, base_path)))
+    return rounded(res.select("category", "property_code", "actual", "predicted", "residual", "actual_min",
+                              "actual_max", "predicted_min", "predicted_max"), "residual")
+
+
+def model_rmse(spark: SparkSession, base_path: str) -> DataFrame:
+    """Root mean squared error of occupancy predictions per category."""
+    return rounded(M.rmse(M.residuals(_stand_in_scores(Portfolio(spark, base_path)))), "rmse")
+
+
+def bootstrap_prediction_band(spark: SparkSession, base_path: str, replicates: int = 1000) -> DataFrame:
+    """Seeded bootstrap 95% prediction band per category."""
+    res = M.residuals(_stand_in_scores(Portfolio(spark, base_path)))
+    return rounded(M.bootstrap_band(res, replicates), "lower", "upper")
+
+
+def occupancy_forecast_next_month(spark: SparkSession, base_path: str) -> DataFrame:
+    """Next month's occupancy per property forecast from history alone."""
+    p = Portfolio(spark, base_path)
+    kpis = p.kpis.cache()
+    bounds = kpis.agg(F.min("period").alias("lo"), F.max("period").alias("hi")).first()
+    target = bounds["hi"]
+    lags = max(1, (target.year - bounds["lo"].year) * 12 + target.month - bounds["lo"].month)
+    parts = []
+    for c in C.CATEGORIES:
+        at_p = kpis.filter((F.col("category") == c) & (F.col("period") == F.lit(target)))
+        train = M.build_lag_features(kpis, c, target, lags,
+                                     at_p.select("property_code", F.col("occupancy_pct").alias("label")))
+        model = M.fit_forest(train.rows.cache(), train.names)
+        nxt = F.add_months(F.lit(target), 1)
+        apply = M.build_lag_features(kpis, c, F.add_months(F.lit(target), 1), lags,
+                                     at_p.select("property_code"))
+        parts.append(model.transform(apply.rows).select(
+            F.lit(c).alias("category"), "property_code", nxt.alias("target_period"),
+            F.col("prediction").alias("predicted")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return rounded(out, "predicted")

@@ -616,3 +616,22 @@ SELECT p.property_code, p.category, m.period,
   coalesce(k.ending_lease_rate_pct, 0.0) AS ending_lease_rate_pct
 FROM props p JOIN months m USING (category)
 LEFT JOIN kpis k ON k.property_code = p.property_code AND k.category = p.category AND k.period = m.period"""
+
+_STAND_IN = _KPIS + """,
+scores AS (
+  SELECT k.category, k.property_code, k.occupancy_pct AS actual, p.occupancy_pct AS predicted,
+         k.occupancy_pct - p.occupancy_pct AS residual
+  FROM kpis k JOIN kpis p ON p.property_code = k.property_code AND p.category = k.category
+                         AND p.period = CAST(k.period - INTERVAL 1 MONTH AS DATE)
+  WHERE k.period = (SELECT period FROM latest)
+)"""
+
+PREDICTION_RESIDUALS_SQL = f"""WITH {_STAND_IN}
+SELECT category, property_code, actual, predicted, round(residual, 6) AS residual,
+       min(actual) OVER w AS actual_min, max(actual) OVER w AS actual_max,
+       min(predicted) OVER w AS predicted_min, max(predicted) OVER w AS predicted_max
+FROM scores WINDOW w AS (PARTITION BY category)"""
+
+MODEL_RMSE_SQL = f"""WITH {_STAND_IN}
+SELECT category, CAST(count(*) AS BIGINT) AS n, round(sqrt(avg(residual * residual)), 6) AS rmse
+FROM scores GROUP BY category"""
