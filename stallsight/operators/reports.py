@@ -7,10 +7,11 @@ every line has to learn the nearest header above it.
 Scale design: a window over a whole upload would put the largest report (a
 shared site can hold a large share of all lines) into one task.  Instead the
 lines of an upload are cut into fixed blocks of ``block_rows`` row numbers.
-The fill runs as a window per ``(upload_id, block)``, and a small table with
-one row per block carries the last header of earlier blocks forward.  One
-hash exchange on ``(upload_id, block)`` serves the copy removal, the window
-and the join back.
+The fill runs as a window per ``(upload_id, block)``, and a small table
+built from the header lines alone carries the last header of earlier blocks
+forward.  The lines cross exactly one hash exchange, on ``(upload_id,
+block)``, which serves the copy removal, the window and the join back; the
+header table is filtered before any shuffle.
 """
 
 from __future__ import annotations
@@ -25,15 +26,12 @@ DEFAULT_BLOCK_ROWS = 8192
 _KEY_COLUMNS = ("upload_id", "row_no", "code")
 
 
-def report_lines(rent_roll_rows: DataFrame, current: DataFrame,
-                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Distinct lines of current uploads, each with its class and section.
+def _tagged_lines(rent_roll_rows: DataFrame, current: DataFrame, block_rows: int) -> DataFrame:
+    """Lines of current uploads with their kind, header code and block, classified row by row.
 
-    ``current`` holds ``upload_id, portfolio, period`` of the uploads to use.
-    Output columns: the raw line columns, ``portfolio``, ``period``,
-    ``line_kind`` (``marker``, ``header`` or ``line``), ``header_code`` (the
-    property code a header line names) and ``property_code`` (the section a
-    non-header line belongs to, null before the first header).
+    Everything here is row-local, so it runs before any shuffle; columns only
+    needed for the header test (tenant, deposit, balance, remarks) are
+    dropped here and never shuffled.
     """
     other_cols = [c for c in rent_roll_rows.columns if c not in _KEY_COLUMNS]
     all_null = F.lit(True)
@@ -42,28 +40,63 @@ def report_lines(rent_roll_rows: DataFrame, current: DataFrame,
     code = F.col("code")
     is_marker = code.isNull() | code.isin(C.MARKER_CODES)
     line_kind = F.when(is_marker, "marker").when(all_null, "header").otherwise("line")
+    return (rent_roll_rows
+            .join(current, "upload_id", "inner")
+            .select("upload_id", "row_no", "portfolio", "period", "code", "description",
+                    "market_rent", "current_rent", "lease_from", "lease_to",
+                    line_kind.alias("line_kind"),
+                    (F.col("row_no") / F.lit(block_rows)).cast("long").alias("block"))
+            .withColumn("header_code",
+                        F.when(F.col("line_kind") == "header", C.property_code_of_header(code))))
 
-    lines = (rent_roll_rows
-             .join(current, "upload_id", "inner")
-             .withColumn("block", (F.col("row_no") / F.lit(block_rows)).cast("long"))
-             .repartition("upload_id", "block")
-             .dropDuplicates(["upload_id", "block", "row_no"])
-             .withColumn("line_kind", line_kind)
-             .withColumn("header_code",
-                         F.when(F.col("line_kind") == "header", C.property_code_of_header(code))))
 
-    in_block = (Window.partitionBy("upload_id", "block").orderBy("row_no")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    lines = lines.withColumn("block_section", F.last("header_code", ignorenulls=True).over(in_block))
+def header_lines(rent_roll_rows: DataFrame, current: DataFrame,
+                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Distinct header lines of current uploads: ``upload_id, row_no, block, portfolio,
+    period, header_code``.  A filter before any shuffle keeps this table small."""
+    return (_tagged_lines(rent_roll_rows, current, block_rows)
+            .filter(F.col("line_kind") == "header")
+            .select("upload_id", "row_no", "block", "portfolio", "period", "header_code")
+            .distinct())
+
+
+def _carried_sections(tagged: DataFrame, headers: DataFrame) -> DataFrame:
+    """For each block that follows a block with a header, the last header printed before it.
+
+    Built from the small header table: the last header of each header block
+    is spread over the blocks up to the next header block (inclusive),
+    bounded by the upload's last block.
+    """
+    last_in_block = (headers.groupBy("upload_id", "block")
+                     .agg(F.max_by("header_code", "row_no").alias("carried_section")))
+    extent = tagged.groupBy("upload_id").agg(F.max("block").alias("last_block"))
+    nxt = F.lead("block").over(Window.partitionBy("upload_id").orderBy("block"))
+    spans = (last_in_block.withColumn("next_block", nxt)
+             .join(extent, "upload_id")
+             .withColumn("stop", F.coalesce("next_block", "last_block"))
+             .filter(F.col("stop") > F.col("block")))
+    return spans.select("upload_id", "carried_section",
+                        F.explode(F.sequence(F.col("block") + 1, F.col("stop"))).alias("block"))
 
-    blocks = (lines.groupBy("upload_id", "block")
-              .agg(F.max_by("header_code",
-                            F.when(F.col("header_code").isNotNull(), F.col("row_no"))).alias("last_header")))
-    earlier = (Window.partitionBy("upload_id").orderBy("block")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = blocks.select("upload_id", "block",
-                          F.last("last_header", ignorenulls=True).over(earlier).alias("carried_section"))
 
+def report_lines(rent_roll_rows: DataFrame, current: DataFrame,
+                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Distinct lines of current uploads, each with its class and section.
+
+    ``current`` holds ``upload_id, portfolio, period`` of the uploads to use.
+    Output columns: ``upload_id, row_no, portfolio, period, code,
+    description, market_rent, current_rent, lease_from, lease_to`` (as text),
+    ``line_kind`` (``marker``, ``header`` or ``line``), ``header_code`` (the
+    property code a header line names) and ``property_code`` (the section a
+    non-header line belongs to, null before the first header).
+    """
+    tagged = _tagged_lines(rent_roll_rows, current, block_rows)
+    headers = header_lines(rent_roll_rows, current, block_rows)
+    carry = _carried_sections(tagged, headers)
+    in_block = (Window.partitionBy("upload_id", "block").orderBy("row_no")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lines = (tagged.repartition("upload_id", "block").distinct()
+             .withColumn("block_section", F.last("header_code", ignorenulls=True).over(in_block)))
     return (lines.join(carry, ["upload_id", "block"], "left")
             .withColumn("property_code",
                         F.when(F.col("line_kind") == "line",
@@ -100,9 +133,14 @@ def lease_rows(classified: DataFrame) -> DataFrame:
                     C.parse_lease_date(F.col("lease_to")).alias("lease_to")))
 
 
-def report_properties(lines: DataFrame) -> DataFrame:
-    """Properties each monthly report prints, with the first header row and header count."""
-    return (lines.filter(F.col("line_kind") == "header")
+def report_properties(headers: DataFrame) -> DataFrame:
+    """Properties each monthly report prints, with the first header row and header count.
+
+    Takes :func:`header_lines` (or any lines with ``line_kind`` and ``header_code``).
+    """
+    if "line_kind" in headers.columns:
+        headers = headers.filter(F.col("line_kind") == "header")
+    return (headers
             .groupBy("portfolio", "period", F.col("header_code").alias("property_code"))
             .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("header_count")))
 

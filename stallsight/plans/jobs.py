@@ -65,7 +65,7 @@ class Portfolio:
 
     @cached_property
     def properties(self) -> DataFrame:
-        return R.report_properties(self.lines)
+        return R.report_properties(R.header_lines(self.src.rent_roll_rows, U.current_uploads(self.periods)))
 
     @cached_property
     def leases(self) -> DataFrame:

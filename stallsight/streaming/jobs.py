@@ -135,7 +135,7 @@ def stream_monthly_kpis(spark: SparkSession, base_path: str, work_dir: str | Non
                    .join(periods, "period", "left_semi"))
         report = R.report_lines(lines, current)
         flagged = L.lease_flags(R.lease_rows(R.line_class(report)))
-        kpis = K.monthly_kpis(flagged, R.report_properties(report))
+        kpis = K.monthly_kpis(flagged, R.report_properties(R.header_lines(lines, current)))
         overwrite_partitions(kpis, out, ["period"])
 
     run_available(_source(spark, base_path, schemas, max_files_per_trigger), f"{work}/checkpoint", handle)
