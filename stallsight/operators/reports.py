@@ -10,8 +10,8 @@ lines of an upload are cut into fixed blocks of ``block_rows`` row numbers.
 The fill runs as a window per ``(upload_id, block)``, and a small table
 built from the header lines alone carries the last header of earlier blocks
 forward.  The lines cross exactly one hash exchange, on ``(upload_id,
-block)``, which serves the copy removal, the window and the join back; the
-header table is filtered before any shuffle.
+block)``, whose sort serves both the copy removal and the section fill;
+the header table is filtered before any shuffle.
 """
 
 from __future__ import annotations
@@ -95,8 +95,15 @@ def report_lines(rent_roll_rows: DataFrame, current: DataFrame,
     carry = _carried_sections(tagged, headers)
     in_block = (Window.partitionBy("upload_id", "block").orderBy("row_no")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    lines = (tagged.repartition("upload_id", "block").distinct()
-             .withColumn("block_section", F.last("header_code", ignorenulls=True).over(in_block)))
+    # Copies of a line share (upload_id, row_no) and are identical, so after
+    # the sort by row_no they sit next to each other: the same window that
+    # fills sections also drops them, and no separate aggregate is needed.
+    by_row = Window.partitionBy("upload_id", "block").orderBy("row_no")
+    lines = (tagged.repartition("upload_id", "block")
+             .withColumn("block_section", F.last("header_code", ignorenulls=True).over(in_block))
+             .withColumn("previous_row", F.lag("row_no").over(by_row))
+             .filter(F.col("previous_row").isNull() | (F.col("previous_row") != F.col("row_no")))
+             .drop("previous_row"))
     return (lines.join(carry, ["upload_id", "block"], "left")
             .withColumn("property_code",
                         F.when(F.col("line_kind") == "line",
