@@ -28,3 +28,21 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run of one job, under the shared root."""
     return f"{shared_root(spark)}/stallsight/{purpose}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through Hadoop's file system API (any scheme)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def create_empty(spark: SparkSession, path: str, schema: str, by: list[str] | None = None) -> None:
+    """Create an empty Parquet table at ``path`` unless one is already there."""
+    if path_exists(spark, path):
+        return
+    w = spark.createDataFrame([], schema).write.mode("overwrite")
+    if by:
+        w = w.partitionBy(*by)
+    w.parquet(path)

@@ -17,13 +17,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallsight.operators import competitors as comp
 from stallsight.operators import kpis as K
 from stallsight.operators import leases as L
 from stallsight.operators import reports as R
 from stallsight.operators import uploads as U
-from stallsight.sources.storage import run_folder
+from stallsight.sources.storage import create_empty, run_folder
+from stallsight.sources.tables import RAW_SCHEMAS
 from stallsight.streaming.landing import (LandingStore, overwrite_partitions, run_available,
                                           table_stream, tagged_union)
 
@@ -38,8 +40,7 @@ COMP_SCHEMA = "property_code string, category string, year int, comp_price doubl
 
 
 def _schemas(spark: SparkSession, base_path: str, names: list[str]) -> dict:
-    folder = base_path.rstrip("/")
-    return {n: spark.read.option("pathGlobFilter", f"{n}*.parquet").parquet(folder).schema for n in names}
+    return {n: StructType.fromDDL(RAW_SCHEMAS[n]) for n in names}
 
 
 def _source(spark: SparkSession, base_path: str, schemas: dict, max_files: int | None = None) -> DataFrame:
@@ -63,7 +64,7 @@ def stream_upload_validation(spark: SparkSession, base_path: str, work_dir: str
     schemas = _schemas(spark, base_path, ["file_uploads"])
     store = LandingStore(spark, work, schemas)
     out = f"{work}/verdicts"
-    spark.createDataFrame([], VERDICT_SCHEMA).write.mode("overwrite").parquet(f"{out}/batch_id=-1")
+    create_empty(spark, f"{out}/batch_id=-1", VERDICT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = store.land(batch, batch_id)["file_uploads"]
@@ -106,7 +107,7 @@ def stream_report_leases(spark: SparkSession, base_path: str, work_dir: str | No
     schemas = _schemas(spark, base_path, ["file_uploads", "rent_roll_rows"])
     store = LandingStore(spark, work, schemas)
     out, quarantine = f"{work}/leases", f"{work}/quarantined_lines"
-    spark.createDataFrame([], LEASE_SCHEMA).write.mode("overwrite").partitionBy("period", "portfolio").parquet(out)
+    create_empty(spark, out, LEASE_SCHEMA, ["period", "portfolio"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts = store.land(batch, batch_id)
@@ -125,7 +126,7 @@ def stream_monthly_kpis(spark: SparkSession, base_path: str, work_dir: str | Non
     schemas = _schemas(spark, base_path, ["file_uploads", "rent_roll_rows"])
     store = LandingStore(spark, work, schemas)
     out = f"{work}/kpis"
-    spark.createDataFrame([], KPI_SCHEMA).write.mode("overwrite").partitionBy("period").parquet(out)
+    create_empty(spark, out, KPI_SCHEMA, ["period"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts = store.land(batch, batch_id)
@@ -158,7 +159,7 @@ def stream_price_book_upserts(spark: SparkSession, base_path: str, work_dir: str
     schemas = _schemas(spark, base_path, names)
     store = LandingStore(spark, work, schemas)
     table = f"{work}/competitor_prices"
-    spark.createDataFrame([], COMP_SCHEMA).write.mode("overwrite").parquet(f"{table}/version=-1")
+    create_empty(spark, f"{table}/version=-1", COMP_SCHEMA)
 
     def latest_version(exclude: int) -> DataFrame:
         versions = spark.read.schema(COMP_SCHEMA + ", version long").parquet(table)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallsight.sources.storage import path_exists
+
 SOURCE = "_source"
 
 
@@ -47,8 +49,8 @@ class LandingStore:
         self.root = root.rstrip("/")
         self.schemas = schemas
         for name, schema in schemas.items():
-            empty = spark.createDataFrame([], schema)
-            empty.write.mode("overwrite").parquet(self._path(name, -1))
+            if not path_exists(spark, self._path(name, -1)):
+                spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._path(name, -1))
 
     def _path(self, name: str, batch_id: int) -> str:
         return f"{self.root}/landed/{name}/batch_id={batch_id}"
