@@ -29,7 +29,7 @@ from stallsight.operators import pricing as P
 from stallsight.operators import reports as R
 from stallsight.operators import stats as ST
 from stallsight.operators import uploads as U
-from stallsight.sources.storage import run_folder
+from stallsight.sources.storage import durable, run_folder
 from stallsight.sources.tables import Sources
 
 FLOAT_DIGITS = 6
@@ -431,7 +431,7 @@ def wide_kpi_panel(spark: SparkSession, base_path: str, category: str = C.INDOOR
 def kpi_panel_unpivot(spark: SparkSession, base_path: str) -> DataFrame:
     """Long KPI rows read back from each category's wide panel."""
     p = Portfolio(spark, base_path)
-    kpis = p.kpis.cache()
+    kpis = durable(p.kpis)
     parts = [W.from_wide_panel(W.wide_panel(kpis, None, c)) for c in C.CATEGORIES]
     out = parts[0]
     for part in parts[1:]:
@@ -451,11 +451,11 @@ class OccupancyModels:
 
     @cached_property
     def kpis(self) -> DataFrame:
-        return self.p.kpis.cache()
+        return durable(self.p.kpis)
 
     @cached_property
     def comps(self) -> DataFrame:
-        return self.p.comps.cache()
+        return durable(self.p.comps)
 
     @cached_property
     def features(self) -> dict:
@@ -463,7 +463,7 @@ class OccupancyModels:
 
     def _features(self, category):
         fs = M.build_features(self.kpis, self.comps, category, self.period, self.history_only)
-        fs.rows = fs.rows.cache()
+        fs.rows = durable(fs.rows)
         return fs
 
     @cached_property
@@ -472,7 +472,7 @@ class OccupancyModels:
         for c, fs in self.features.items():
             part = fs.rows.select(F.lit(c).alias("category"), "property_code")
             props = part if props is None else props.unionByName(part)
-        return M.split_train_test(props).cache()
+        return durable(M.split_train_test(props))
 
     def train_test(self, category):
         fs = self.features[category]
@@ -494,7 +494,7 @@ class OccupancyModels:
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
-        return out.cache()
+        return durable(out)
 
     def selected(self, threshold: float = 0.01) -> DataFrame:
         return M.select_features(self.ranking, threshold)
@@ -615,7 +615,7 @@ def bootstrap_prediction_band(spark: SparkSession, base_path: str, replicates: i
 def occupancy_forecast_next_month(spark: SparkSession, base_path: str) -> DataFrame:
     """Next month's occupancy per property forecast from history alone."""
     p = Portfolio(spark, base_path)
-    kpis = p.kpis.cache()
+    kpis = durable(p.kpis)
     bounds = kpis.agg(F.min("period").alias("lo"), F.max("period").alias("hi")).first()
     target = bounds["hi"]
     lags = max(1, (target.year - bounds["lo"].year) * 12 + target.month - bounds["lo"].month)
@@ -624,7 +624,7 @@ def occupancy_forecast_next_month(spark: SparkSession, base_path: str) -> DataFr
         at_p = kpis.filter((F.col("category") == c) & (F.col("period") == F.lit(target)))
         train = M.build_lag_features(kpis, c, target, lags,
                                      at_p.select("property_code", F.col("occupancy_pct").alias("label")))
-        model = M.fit_forest(train.rows.cache(), train.names)
+        model = M.fit_forest(durable(train.rows), train.names)
         nxt = F.add_months(F.lit(target), 1)
         apply = M.build_lag_features(kpis, c, F.add_months(F.lit(target), 1), lags,
                                      at_p.select("property_code"))

@@ -46,3 +46,14 @@ def create_empty(spark: SparkSession, path: str, schema: str, by: list[str] | No
     if by:
         w = w.partitionBy(*by)
     w.parquet(path)
+
+
+def durable(df):
+    """Materialise ``df`` as a reliable checkpoint under the shared folder and cut its lineage.
+
+    Used where a derived table is read many times (model training, panel
+    pivots): later reads come from the checkpoint files, which survive the
+    loss of any executor, and nothing stays pinned in executor memory.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
