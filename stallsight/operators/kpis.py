@@ -41,15 +41,15 @@ def monthly_kpis(flagged: DataFrame, properties: DataFrame,
                     F.explode(F.array(*[F.lit(c) for c in categories])).alias("category"),
                     "period"))
     full = grid.join(agg, KPI_KEY, "left")
-    zero = {m: 0 for m in COUNT_METRICS}
-    zero.update(market_price=0.0, current_price=0.0)
-    full = full.fillna(zero)
+    z = {m: F.coalesce(F.col(m), F.lit(0).cast("long")) for m in COUNT_METRICS}
+    z.update({m: F.coalesce(F.col(m), F.lit(0.0)) for m in ("market_price", "current_price")})
     return full.select(
-        *KPI_KEY, "total_units", "occupied_units",
-        C.pct(F.col("occupied_units"), F.col("total_units")).alias("occupancy_pct"),
-        "new_leases", "ending_leases", "market_price", "current_price",
-        C.pct(F.col("ending_leases"), F.col("total_units")).alias("turnover_pct"),
-        C.pct(F.col("market_price"), F.col("total_units")).alias("ending_lease_rate_pct"))
+        *KPI_KEY, z["total_units"].alias("total_units"), z["occupied_units"].alias("occupied_units"),
+        C.pct(z["occupied_units"], z["total_units"]).alias("occupancy_pct"),
+        z["new_leases"].alias("new_leases"), z["ending_leases"].alias("ending_leases"),
+        z["market_price"].alias("market_price"), z["current_price"].alias("current_price"),
+        C.pct(z["ending_leases"], z["total_units"]).alias("turnover_pct"),
+        C.pct(z["market_price"], z["total_units"]).alias("ending_lease_rate_pct"))
 
 
 def latest_period(kpis: DataFrame, order: str = "calendar") -> DataFrame:

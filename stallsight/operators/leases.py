@@ -22,13 +22,14 @@ def lease_flags(leases: DataFrame) -> DataFrame:
     d = F.datediff(F.col("period"), F.col("lease_from"))
     e = F.datediff(F.col("lease_to"), F.col("period"))
     term = F.datediff(F.col("lease_to"), F.col("lease_from")) / F.lit(C.DAYS_PER_MONTH)
-    return (leases
-            .withColumn("term_months", term)
-            .withColumn("occupied", C.flag(F.col("term_months") != 0))
-            .withColumn("future_move_in", C.flag(d < 0))
-            .withColumn("imminent_move_in", C.flag((d >= -C.IMMINENT_DAYS) & (d <= -1)))
-            .withColumn("recent_move_in", C.flag((d >= 1) & (d <= C.RECENT_DAYS)))
-            .withColumn("moving_out", C.flag(e <= C.ENDING_DAYS)))
+    return leases.withColumns({
+        "term_months": term,
+        "occupied": C.flag(term != 0),
+        "future_move_in": C.flag(d < 0),
+        "imminent_move_in": C.flag((d >= -C.IMMINENT_DAYS) & (d <= -1)),
+        "recent_move_in": C.flag((d >= 1) & (d <= C.RECENT_DAYS)),
+        "moving_out": C.flag(e <= C.ENDING_DAYS),
+    })
 
 
 def expiring_units(leases: DataFrame, periods: DataFrame, horizon_days: int = C.ENDING_DAYS) -> DataFrame:

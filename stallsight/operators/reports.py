@@ -45,9 +45,8 @@ def _tagged_lines(rent_roll_rows: DataFrame, current: DataFrame, block_rows: int
             .select("upload_id", "row_no", "portfolio", "period", "code", "description",
                     "market_rent", "current_rent", "lease_from", "lease_to",
                     line_kind.alias("line_kind"),
-                    (F.col("row_no") / F.lit(block_rows)).cast("long").alias("block"))
-            .withColumn("header_code",
-                        F.when(F.col("line_kind") == "header", C.property_code_of_header(code))))
+                    (F.col("row_no") / F.lit(block_rows)).cast("long").alias("block"),
+                    F.when(line_kind == "header", C.property_code_of_header(code)).alias("header_code")))
 
 
 def header_lines(rent_roll_rows: DataFrame, current: DataFrame,
@@ -100,15 +99,13 @@ def report_lines(rent_roll_rows: DataFrame, current: DataFrame,
     # fills sections also drops them, and no separate aggregate is needed.
     by_row = Window.partitionBy("upload_id", "block").orderBy("row_no")
     lines = (tagged.repartition("upload_id", "block")
-             .withColumn("block_section", F.last("header_code", ignorenulls=True).over(in_block))
-             .withColumn("previous_row", F.lag("row_no").over(by_row))
-             .filter(F.col("previous_row").isNull() | (F.col("previous_row") != F.col("row_no")))
-             .drop("previous_row"))
+             .select("*", F.last("header_code", ignorenulls=True).over(in_block).alias("block_section"),
+                     F.lag("row_no").over(by_row).alias("previous_row"))
+             .filter(F.col("previous_row").isNull() | (F.col("previous_row") != F.col("row_no"))))
+    keep = [c for c in tagged.columns if c != "block"]
     return (lines.join(carry, ["upload_id", "block"], "left")
-            .withColumn("property_code",
-                        F.when(F.col("line_kind") == "line",
-                               F.coalesce("block_section", "carried_section")))
-            .drop("block", "block_section", "carried_section"))
+            .select(*keep, F.when(F.col("line_kind") == "line",
+                                  F.coalesce("block_section", "carried_section")).alias("property_code")))
 
 
 def line_class(lines: DataFrame) -> DataFrame:
@@ -121,8 +118,7 @@ def line_class(lines: DataFrame) -> DataFrame:
            .when(C.is_excluded(desc), "excluded")
            .when(category.isNull(), "unclassified")
            .otherwise("unit"))
-    return (lines.withColumn("line_class", cls)
-            .withColumn("category", F.when(F.col("line_class") == "unit", category)))
+    return lines.select("*", cls.alias("line_class"), F.when(cls == "unit", category).alias("category"))
 
 
 LEASE_COLUMNS = ["upload_id", "row_no", "portfolio", "period", "property_code", "unit_code",

@@ -53,11 +53,21 @@ class Portfolio:
 
     @cached_property
     def periods(self) -> DataFrame:
-        return U.report_periods(self.src.file_uploads)
+        """Report periods, checkpointed: the table has one row per upload and
+        feeds every branch that needs the current uploads, so cutting its
+        lineage keeps those plans small."""
+        periods = durable(U.report_periods(self.src.file_uploads, require_rows=False))
+        if periods.isEmpty():
+            raise ValueError("no valid rent-roll upload found")
+        return periods
+
+    @cached_property
+    def current(self) -> DataFrame:
+        return U.current_uploads(self.periods)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return R.report_lines(self.src.rent_roll_rows, U.current_uploads(self.periods))
+        return R.report_lines(self.src.rent_roll_rows, self.current)
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -65,7 +75,7 @@ class Portfolio:
 
     @cached_property
     def properties(self) -> DataFrame:
-        return R.report_properties(R.header_lines(self.src.rent_roll_rows, U.current_uploads(self.periods)))
+        return R.report_properties(R.header_lines(self.src.rent_roll_rows, self.current))
 
     @cached_property
     def leases(self) -> DataFrame:
@@ -77,15 +87,39 @@ class Portfolio:
 
     @cached_property
     def kpis(self) -> DataFrame:
-        return K.monthly_kpis(self.flagged, self.properties)
+        """All KPI rows, checkpointed: jobs read the table several times (self-joins
+        on the previous month, per-category pivots), and the KPI table is far
+        smaller than the lines it aggregates."""
+        return durable(K.monthly_kpis(self.flagged, self.properties))
 
     @cached_property
     def latest(self) -> DataFrame:
-        return K.latest_period(self.kpis)
+        """The latest KPI month.  KPI months are exactly the months whose reports
+        print a header, so the small header table answers without building KPIs."""
+        return durable(K.latest_period(self.properties))
+
+    def kpis_for(self, periods: DataFrame) -> DataFrame:
+        """KPIs of the given months only.
+
+        The current uploads are cut to those months before they meet the
+        report lines, so only those months' lines are read past the join and
+        shuffled.
+        """
+        current = self.current.join(periods.select("period"), "period", "left_semi")
+        leases = R.lease_rows(R.line_class(R.report_lines(self.src.rent_roll_rows, current)))
+        props = R.report_properties(R.header_lines(self.src.rent_roll_rows, current))
+        return K.monthly_kpis(L.lease_flags(leases), props)
 
     @cached_property
     def kpis_at_latest(self) -> DataFrame:
-        return K.rows_at_period(self.kpis, self.latest)
+        return durable(self.kpis_for(self.latest))
+
+    @cached_property
+    def kpis_recent(self) -> DataFrame:
+        """KPIs of the latest month and the calendar month before it."""
+        months = self.latest.select("period").unionByName(
+            self.latest.select(F.add_months("period", -1).alias("period")))
+        return durable(self.kpis_for(months))
 
     @cached_property
     def comps(self) -> DataFrame:
@@ -343,7 +377,9 @@ def revenue_impact(spark: SparkSession, base_path: str, base_period=None, cap: b
 def price_recommendations(spark: SparkSession, base_path: str) -> DataFrame:
     """Next price per property and category for the latest month against last month's price."""
     p = Portfolio(spark, base_path)
-    return rounded(P.price_comparison(p.prices(), p.kpis),
+    recent = p.kpis_recent
+    prices = P.optimize_prices(P.bounds_for_rows(K.rows_at_period(recent, p.latest)))
+    return rounded(P.price_comparison(prices, recent),
                    "optimized_price", "previous_price", "difference")
 
 
@@ -588,8 +624,10 @@ def score_occupancy_batch(spark: SparkSession, base_path: str, model_dir: str |
 
 def _stand_in_scores(p: Portfolio) -> DataFrame:
     """Last month's occupancy as the prediction of this month's, at the latest month."""
-    now = p.kpis_at_latest.select("property_code", "category", "period", F.col("occupancy_pct").alias("actual"))
-    prev = p.kpis.select("property_code", "category", F.add_months("period", 1).alias("period"),
+    recent = p.kpis_recent
+    now = (K.rows_at_period(recent, p.latest)
+           .select("property_code", "category", "period", F.col("occupancy_pct").alias("actual")))
+    prev = recent.select("property_code", "category", F.add_months("period", 1).alias("period"),
                          F.col("occupancy_pct").alias("predicted"))
     return now.join(prev, ["property_code", "category", "period"]).drop("period")
 

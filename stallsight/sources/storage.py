@@ -49,11 +49,15 @@ def create_empty(spark: SparkSession, path: str, schema: str, by: list[str] | No
 
 
 def durable(df):
-    """Materialise ``df`` as a reliable checkpoint under the shared folder and cut its lineage.
+    """Write ``df`` as Parquet to a new folder under the shared root and read it back.
 
-    Used where a derived table is read many times (model training, panel
-    pivots): later reads come from the checkpoint files, which survive the
-    loss of any executor, and nothing stays pinned in executor memory.
+    Used where a derived table is read many times (model training, KPI
+    self-joins, panel pivots): the plan is computed once, later reads scan
+    the written files (columnar, with statistics), the lineage is cut, and
+    the files survive the loss of any executor.  Nothing stays pinned in
+    executor memory.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
