@@ -135,3 +135,18 @@ def vacancy_streaks(kpis: DataFrame) -> DataFrame:
             .agg(F.min("period").alias("start_period"), F.max("period").alias("end_period"),
                  F.count("*").cast("int").alias("months"))
             .drop("run"))
+
+
+def append_periods(*histories: DataFrame) -> DataFrame:
+    """Accumulate KPI histories by key; where a row repeats, the earliest input wins.
+
+    Rows are aligned by ``(property_code, category, period)``, never by
+    position, so a changed property list cannot shift numbers between
+    properties.
+    """
+    tagged = None
+    for rank, h in enumerate(histories):
+        part = h.select(*KPI_COLUMNS, F.lit(rank).alias("_rank"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    first = F.min_by(F.struct(*KPI_METRICS), F.col("_rank")).alias("_v")
+    return tagged.groupBy(*KPI_KEY).agg(first).select(*KPI_KEY, "_v.*")

@@ -141,3 +141,27 @@ def missing_report_months(file_uploads: DataFrame, periods: DataFrame) -> DataFr
             .join(invalid, ["portfolio", "period"], "left")
             .select("portfolio", "period",
                     F.coalesce("had_invalid_upload", F.lit(False)).alias("had_invalid_upload")))
+
+
+def missing_header_columns(file_uploads: DataFrame) -> DataFrame:
+    """Required header cells missing per upload and sheet, so a rejected file can be fixed.
+
+    Rent rolls need the six rent-roll columns on every sheet they carry;
+    price books need the competitor columns on their two named sheets.  One
+    row per (upload, sheet) with at least one missing cell; a required
+    sheet that is absent is reported with all of its cells missing.
+    """
+    required = F.when(F.col("kind") == "rent_roll", F.array(*[F.lit(c) for c in C.RENT_ROLL_COLUMNS]))
+    rr = (file_uploads.filter(F.col("kind") == "rent_roll")
+          .select("upload_id", "kind", F.explode("sheets").alias("s"))
+          .select("upload_id", "kind", F.col("s.name").alias("sheet"),
+                  F.array_except(required, F.coalesce(F.col("s.cells"), F.array().cast("array<string>")))
+                  .alias("missing")))
+    book_needs = {C.PARKING_SHEET: C.PARKING_SHEET_COLUMNS, C.STORAGE_SHEET: C.STORAGE_SHEET_COLUMNS}
+    pb = (file_uploads.filter(F.col("kind") == "price_book")
+          .select("upload_id", "kind", F.explode(F.array(*[
+              F.struct(F.lit(name).alias("sheet"),
+                       F.array_except(F.array(*[F.lit(c) for c in cells]), _sheet_cells(name)).alias("missing"))
+              for name, cells in book_needs.items()])).alias("x"))
+          .select("upload_id", "kind", "x.sheet", "x.missing"))
+    return rr.unionByName(pb).filter(F.size("missing") > 0)

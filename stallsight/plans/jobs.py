@@ -152,6 +152,11 @@ def late_uploads(spark: SparkSession, base_path: str, grace_days: int = 45) -> D
     return U.late_uploads(Portfolio(spark, base_path).periods, grace_days)
 
 
+def missing_header_columns(spark: SparkSession, base_path: str) -> DataFrame:
+    """Required header cells missing per upload and sheet."""
+    return U.missing_header_columns(Sources.load(spark, base_path).file_uploads)
+
+
 def missing_report_months(spark: SparkSession, base_path: str) -> DataFrame:
     """Months a portfolio never reported validly between its first and last report."""
     p = Portfolio(spark, base_path)

@@ -635,3 +635,25 @@ FROM scores WINDOW w AS (PARTITION BY category)"""
 MODEL_RMSE_SQL = f"""WITH {_STAND_IN}
 SELECT category, CAST(count(*) AS BIGINT) AS n, round(sqrt(avg(residual * residual)), 6) AS rmse
 FROM scores GROUP BY category"""
+
+MISSING_HEADER_COLUMNS_SQL = """
+SELECT upload_id, kind, s.name AS sheet,
+       list_filter(['Code', 'Description', 'Market Rent', 'Current Rent', 'Lease From', 'Lease To'],
+                   lambda c: NOT list_contains(coalesce(s.cells, CAST([] AS VARCHAR[])), c)) AS missing
+FROM (SELECT upload_id, kind, unnest(sheets) AS s FROM file_uploads WHERE kind = 'rent_roll')
+WHERE len(list_filter(['Code', 'Description', 'Market Rent', 'Current Rent', 'Lease From', 'Lease To'],
+                      lambda c: NOT list_contains(coalesce(s.cells, CAST([] AS VARCHAR[])), c))) > 0
+UNION ALL
+SELECT upload_id, kind, sheet, missing FROM (
+  SELECT upload_id, kind, 'Parking Rev' AS sheet,
+         list_filter(['Average Garage', 'Average Surface'], lambda c: NOT list_contains(
+           flatten(list_transform(list_filter(coalesce(sheets, []), lambda s: s.name = 'Parking Rev'),
+                                  lambda s: coalesce(s.cells, CAST([] AS VARCHAR[])))), c)) AS missing
+  FROM file_uploads WHERE kind = 'price_book'
+  UNION ALL
+  SELECT upload_id, kind, 'Storage Rev',
+         list_filter(['Average Charge'], lambda c: NOT list_contains(
+           flatten(list_transform(list_filter(coalesce(sheets, []), lambda s: s.name = 'Storage Rev'),
+                                  lambda s: coalesce(s.cells, CAST([] AS VARCHAR[])))), c))
+  FROM file_uploads WHERE kind = 'price_book'
+) WHERE len(missing) > 0"""
