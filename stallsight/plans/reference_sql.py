@@ -657,3 +657,23 @@ SELECT upload_id, kind, sheet, missing FROM (
                                   lambda s: coalesce(s.cells, CAST([] AS VARCHAR[])))), c))
   FROM file_uploads WHERE kind = 'price_book'
 ) WHERE len(missing) > 0"""
+
+OCCUPANCY_FEATURES_SQL = "WITH " + _LONG + _COMPS.replace(_VERDICTS, "", 1) + """,
+metric_names AS (SELECT unnest(""" + str(_METRICS) + """) AS metric),
+props AS (SELECT category, property_code, occupancy_pct AS label FROM kpis WHERE period = (SELECT period FROM latest)),
+months AS (SELECT DISTINCT category, period FROM kpis),
+kpi_features AS (
+  SELECT p.category, p.property_code, m.metric || ':' || strftime(mo.period, '%Y-%m') AS feature,
+         round(coalesce(l.value, 0.0), 6) AS value, p.label
+  FROM props p JOIN months mo USING (category) CROSS JOIN metric_names m
+  LEFT JOIN long_kpis l ON l.category = p.category AND l.property_code = p.property_code
+                       AND l.period = mo.period AND l.metric = m.metric
+  WHERE NOT (m.metric = 'occupancy_pct' AND mo.period = (SELECT period FROM latest))
+),
+comp_features AS (
+  SELECT p.category, p.property_code, 'comp_price:' || CAST(y.year AS VARCHAR) AS feature,
+         round(coalesce(c.comp_price, 0.0), 6) AS value, p.label
+  FROM props p JOIN (SELECT DISTINCT category, year FROM comps) y USING (category)
+  LEFT JOIN comps c ON c.property_code = p.property_code AND c.category = p.category AND c.year = y.year
+)
+SELECT * FROM kpi_features UNION ALL SELECT * FROM comp_features"""
