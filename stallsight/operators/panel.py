@@ -100,3 +100,16 @@ def from_wide_panel(wide: DataFrame) -> DataFrame:
         raise ValueError("no KPI columns found in the panel")
     return wide.select("property_code", F.inline(F.array(*structs))).select(
         "property_code", "category", "period", *KPI_METRICS)
+
+
+def category_panel(kpis: DataFrame, category: str) -> DataFrame:
+    """One category's KPI rows with the nine metrics in panel order."""
+    return kpis.filter(F.col("category") == category).select("property_code", "period", *KPI_METRICS)
+
+
+def fill_missing_metrics(df: DataFrame, extra: tuple[str, ...] = ("comp_price",)) -> DataFrame:
+    """Missing KPI values (and competitor prices) become 0, counts staying whole numbers."""
+    fills = {m: 0 for m in COUNT_METRICS}
+    fills.update({m: 0.0 for m in KPI_METRICS if m not in COUNT_METRICS})
+    fills.update({c: 0.0 for c in extra})
+    return df.fillna({k: v for k, v in fills.items() if k in df.columns})

@@ -70,3 +70,15 @@ def test_append_periods_aligns_by_key_first_wins(spark):
                                  ("p2", "Storage", dt.date(2023, 5, 1), 2, 2, 2.0, 0, 0, 2.0, 2.0, 0.0, 0.0)], schema)
     got = {r["property_code"]: r["total_units"] for r in K.append_periods(one, two).collect()}
     assert got == {"p1": 1, "p2": 2}
+
+
+def test_category_panel_and_fill(spark):
+    from stallsight.operators import panel as W
+    cols = ", ".join(f"{c} {'bigint' if c in K.COUNT_METRICS else 'double'}" for c in K.KPI_METRICS)
+    schema = f"property_code string, category string, period date, {cols}"
+    rows = [("p1", "Storage", dt.date(2023, 5, 1), None, 1, None, 0, 0, 1.0, None, 0.0, 0.0),
+            ("p1", "Indoor Parking", dt.date(2023, 5, 1), 1, 1, 1.0, 0, 0, 1.0, 1.0, 0.0, 0.0)]
+    df = W.fill_missing_metrics(spark.createDataFrame(rows, schema))
+    got = W.category_panel(df, "Storage").first()
+    assert got["total_units"] == 0 and got["occupancy_pct"] == 0.0 and got["current_price"] == 0.0
+    assert W.category_panel(df, "Storage").columns == ["property_code", "period", *K.KPI_METRICS]
