@@ -526,7 +526,7 @@ class OccupancyModels:
         out = {}
         for c, fs in self.features.items():
             train, _ = self.train_test(c)
-            out[c] = M.fit_forest(train, fs.names)
+            out[c] = M.fit_vector_forest(train, fs.names, fs.names)
         return out
 
     @cached_property
@@ -548,7 +548,7 @@ class OccupancyModels:
         out = {}
         for c in C.CATEGORIES:
             train, _ = self.train_test(c)
-            out[c] = (chosen[c], M.fit_forest(train, chosen[c]))
+            out[c] = (chosen[c], M.fit_vector_forest(train, self.features[c].names, chosen[c]))
         return out
 
     def test_predictions(self) -> DataFrame:
@@ -667,7 +667,7 @@ def occupancy_forecast_next_month(spark: SparkSession, base_path: str) -> DataFr
         at_p = kpis.filter((F.col("category") == c) & (F.col("period") == F.lit(target)))
         train = M.build_lag_features(kpis, c, target, lags,
                                      at_p.select("property_code", F.col("occupancy_pct").alias("label")))
-        model = M.fit_forest(durable(train.rows), train.names)
+        model = M.fit_vector_forest(durable(train.rows), train.names, train.names)
         nxt = F.add_months(F.lit(target), 1)
         apply = M.build_lag_features(kpis, c, F.add_months(F.lit(target), 1), lags,
                                      at_p.select("property_code"))
