@@ -102,3 +102,26 @@ def test_block_size_does_not_change_real_leases(spark, data_dir):
     small = R.lease_rows(R.line_class(R.report_lines(src.rent_roll_rows, current, block_rows=16)))
     assert big.count() == small.count()
     assert big.exceptAll(small).count() == 0
+
+
+def test_kpis_do_not_depend_on_partitioning(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    src = Sources.load(spark, base)
+    current = U.current_uploads(U.report_periods(src.file_uploads))
+
+    def kpis(block_rows):
+        lines = R.report_lines(src.rent_roll_rows, current, block_rows)
+        leases = R.lease_rows(R.line_class(lines))
+        props = R.report_properties(R.header_lines(src.rent_roll_rows, current, block_rows))
+        out = K.monthly_kpis(L.lease_flags(leases), props)
+        return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in out.collect())
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        small = kpis(7)
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        large = kpis(8192)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert small == large and len(small) > 0
