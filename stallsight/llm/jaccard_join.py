@@ -39,6 +39,8 @@ from stallsight.llm.word_hashes import MULTIPLIER, mix, run_hashes, text_chunks,
 BLOCK_SHINGLES = 400_000
 #: Ratio of the largest to the smallest set of a size class; above 1 / threshold.
 CLASS_RATIO = 1.5
+#: Ids of at most so many documents are sent to all executors to pick their texts; more are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -81,22 +83,35 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
-def described(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """(doc, size, node, signatures) of all documents; node identifies the set, null if it is empty."""
+def node_of(shingles: np.ndarray) -> int | None:
+    """Identifier of a set; null if it is empty."""
+    if not len(shingles):
+        return None
+    return int(mix(np.add.reduce(mix(shingles), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
+def described(docs: DataFrame, length: int) -> DataFrame:
+    """(doc, size, node) of all documents."""
+    @F.arrow_udf("struct<size:long,node:long>")
+    def run(texts: pa.Array) -> pa.Array:
+        found = [(len(s), node_of(s)) for s in shingle_sets(texts, length)]
+        return pa.StructArray.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["size", "node"])
+
+    return docs.select("doc", run("text").alias("set")).select("doc", "set.size", "set.node")
+
+
+def marked(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """(signature, node) for every part of every set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"], length))
-            nodes = [int(mix(np.add.reduce(mix(s), keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None for s in sets]
-            marks = [signatures(s, percent) if len(s) else np.zeros(0, np.int64) for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(marks, pa.list_(pa.int64()))], ["doc", "size", "node", "signatures"])
+            for s in filter(len, shingle_sets(batch["text"], length)):
+                marks = signatures(s, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(np.full(len(marks), node_of(s)))], ["signature", "node"])
 
-    kind = dict(docs.dtypes)["doc"]
-    return docs.mapInArrow(run, f"doc {kind}, size long, node long, signatures array<long>")
+    return docs.select("text").mapInArrow(run, "signature long, node long")
 
 
-def meetings(nodes: DataFrame) -> DataFrame:
+def meetings(marks: DataFrame) -> DataFrame:
     """(pivot, node): every set with the smallest of those that agree with it in a part."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, pivot = None, 0
@@ -111,17 +126,20 @@ def meetings(nodes: DataFrame) -> DataFrame:
             met = np.unique(np.stack([pivots, node], axis=1)[pivots != node], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(met[:, 0]), pa.array(met[:, 1])], ["pivot", "node"])
 
-    marks = nodes.select(F.explode("signatures").alias("signature"), "node")
     return marks.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(run, "pivot long, node long").distinct()
 
 
 def with_sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """(node, shingles) of the wanted sets (doc, node), each read from one of its documents."""
+    """``wanted``, which has a column doc, with the shingles of that document in its place."""
     @F.arrow_udf("array<long>")
     def sets(texts: pa.Array) -> pa.Array:
         return pa.array([s.view(np.int64) for s in shingle_sets(texts, length)], pa.list_(pa.int64()))
 
-    return docs.join(wanted, "doc").select("node", sets("text").alias("shingles"))
+    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct(*(c for c in wanted.columns if c != "doc"))).alias("rows")).checkpoint()
+    if lists.count() <= MOST_BROADCAST:
+        lists = F.broadcast(lists)
+    found = docs.join(lists, "doc").select("rows", sets("text").alias("shingles"))
+    return found.select(F.explode("rows").alias("row"), "shingles").select("row.*", "shingles")
 
 
 def region_links(regions: DataFrame, percent: int) -> DataFrame:
@@ -170,20 +188,22 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, key: st
     if not 70 <= percent <= 100:
         raise ValueError("percent must lie between 70 and 100")
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    known = described(texts, length, percent).checkpoint()
-    nodes = known.where("node is not null")
-    met = meetings(nodes).checkpoint()
-    part = met.select("node").unionByName(met.select(F.col("pivot").alias("node"))).distinct()
-    wanted = nodes.groupBy("node").agg(F.min("doc").alias("doc")).join(part, "node")
-    sets = with_sets(texts, wanted, length).checkpoint()
+    known = described(texts, length).checkpoint()
+    met = meetings(marked(texts, length, percent)).checkpoint()
+    source = known.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"))
 
+    centres = met.select(F.col("pivot").alias("node")).distinct().join(source, "node").withColumnRenamed("node", "pivot")
+    centres = with_sets(texts, centres, length).withColumnRenamed("shingles", "pivot_set")
     size, common = F.size("shingles"), F.size(F.array_intersect("shingles", "pivot_set"))
     union = size + F.size("pivot_set") - common
-    centres = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_set"))
-    measured = met.join(sets, "node").join(centres, "pivot").select(
-        "pivot", "node", size.alias("size"), (100 * common >= percent * union).alias("near"), (1 - common / union).alias("distance")).checkpoint()
+    measured = with_sets(texts, met.join(source, "node"), length).join(centres, "pivot").select(
+        "pivot", "node", size.alias("size"), common.alias("common"), union.alias("union")).select(
+        "pivot", "node", "size", (F.col("common") * 100 >= percent * F.col("union")).alias("near"),
+        (1 - F.col("common") / F.col("union")).alias("distance")).checkpoint()
     links = measured.where("near").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    links = links.unionByName(region_links(measured.join(sets, "node"), percent))
+    open_regions = measured.where("not near").select("pivot").distinct()
+    unsettled = measured.join(open_regions, "pivot").join(source, "node")
+    links = links.unionByName(region_links(with_sets(texts, unsettled, length), percent))
 
     roots = connected_components(links)
     placed = known.select("doc", "size", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
