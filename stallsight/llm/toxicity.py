@@ -5,8 +5,7 @@ the probabilities of the earlier ones.  Those that it is trained with come
 from models that did not see the row (out-of-fold), so that it learns how far
 to trust them.
 
-Documents: a null or empty text has no words and is scored by the intercepts
-alone.  Labels: rows with a null label or without a document are left out; with
+Documents: a null text, or one without words, has probability 0 throughout.  Labels: rows with a null label or without a document are left out; with
 no labels at all every probability is 0.  Fitting uses the
 ``max_training_rows`` labelled documents whose hashed ids are smallest, which
 is all of them in a smaller table; every document is scored.
@@ -73,6 +72,7 @@ def fit_linear(cells: np.ndarray, counts: np.ndarray, earlier: np.ndarray, truth
     owner, cells = owner[cells >= 0], cells[cells >= 0]
     words, rows = len(used), max(1, len(truth))
     w, mean, square = np.zeros((3, words + earlier.shape[1] + 1))
+    w[-1] = np.log((share + 0.01) / (1.01 - share))
     for step in range(1, STEPS + 1):
         model = LinearModel(w[:words], w[words:-1], w[-1])
         error = (model.predict(cells, owner, earlier) - truth) / rows
@@ -108,7 +108,7 @@ def predict_chain(models: list[LinearModel], texts: list[str | None]) -> np.ndar
     cells = np.concatenate([np.zeros(0, np.int64), *rows])
     for model in models:
         out = np.column_stack([out, model.predict(cells, np.repeat(np.arange(len(rows)), counts), out)])
-    return out
+    return out * np.array([len(r) > 0 for r in rows], float)[:, None]
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, categories: dict[str, str], limit: int):
