@@ -85,8 +85,8 @@ def period_label(period: Column) -> Column:
 def parse_lease_date(text: Column) -> Column:
     """Read a lease date written ``yyyy-mm-dd`` (optionally followed by
     `` 00:00:00``) or ``m/d/yyyy``; any other text or an impossible date is null."""
-    iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$")
-    us = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
+    iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z")
+    us = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z")
     return (F.when(iso, F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
             .when(us, F.try_to_date(text, "M/d/yyyy")))
 

@@ -7,6 +7,8 @@ because report months can have gaps and a gap must not be bridged.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,15 +140,12 @@ def vacancy_streaks(kpis: DataFrame) -> DataFrame:
 
 
 def append_periods(*histories: DataFrame) -> DataFrame:
-    """Accumulate KPI histories by key; where a row repeats, the earliest input wins.
+    """Accumulate KPI histories by month; a month is taken whole from the first history that has it.
 
-    Rows are aligned by ``(property_code, category, period)``, never by
-    position, so a changed property list cannot shift numbers between
-    properties.
+    Rows keep their keys, so a changed property list cannot shift numbers
+    between properties.
     """
-    tagged = None
-    for rank, h in enumerate(histories):
-        part = h.select(*KPI_COLUMNS, F.lit(rank).alias("_rank"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    first = F.min_by(F.struct(*KPI_METRICS), F.col("_rank")).alias("_v")
-    return tagged.groupBy(*KPI_KEY).agg(first).select(*KPI_KEY, "_v.*")
+    tagged = reduce(DataFrame.unionByName, (
+        h.select(*KPI_COLUMNS, F.lit(rank).alias("_rank")) for rank, h in enumerate(histories)))
+    first = tagged.groupBy("period").agg(F.min("_rank").alias("_rank"))
+    return tagged.join(first, ["period", "_rank"]).select(*KPI_COLUMNS)

@@ -151,11 +151,13 @@ def report_properties(headers: DataFrame) -> DataFrame:
 _CLASSES = ["marker", "header", "before_header", "excluded", "unclassified", "unit"]
 
 
-def report_line_audit(classified: DataFrame) -> DataFrame:
-    """Per current upload, how many distinct lines fell in each class."""
+def report_line_audit(classified: DataFrame, current: DataFrame) -> DataFrame:
+    """Per current upload, how many distinct lines fell in each class; all 0 for a report without lines."""
     aggs = [F.count("*").alias("lines")] + [
         F.count_if(F.col("line_class") == c).alias(c) for c in _CLASSES]
-    return classified.groupBy("upload_id", "portfolio", "period").agg(*aggs)
+    keys = ["upload_id", "portfolio", "period"]
+    counts = classified.groupBy("upload_id").agg(*aggs)
+    return current.select(*keys).join(counts, "upload_id", "left").fillna(0, ["lines", *_CLASSES])
 
 
 def unparseable_lease_dates(classified: DataFrame) -> DataFrame:

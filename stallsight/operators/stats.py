@@ -106,14 +106,16 @@ def histogram(df: DataFrame, groups: list[str], value: str, bins: int = 10) -> D
     """Equal-width bins from min to max per group, empty bins included.
 
     Bin ``i`` covers ``[lower, upper)``; the last bin also holds the maximum.
-    A constant group uses the range ``[v - 0.5, v + 0.5]``.
+    A constant group uses the range ``[v - 0.5, v + 0.5]`` and falls in the
+    bin that starts in its middle.
     """
     rng = (df.groupBy(*groups).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
            .withColumn("start", F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")))
            .withColumn("stop", F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")))
            .withColumn("width", (F.col("stop") - F.col("start")) / F.lit(float(bins))))
-    idx = F.least(F.lit(bins - 1), F.floor((F.col(value) - F.col("start")) / F.col("width")).cast("int"))
-    counts = (df.join(rng.select(*groups, "start", "width"), groups)
+    idx = F.when(F.col("lo") == F.col("hi"), F.lit(bins // 2)).otherwise(
+        F.least(F.lit(bins - 1), F.floor((F.col(value) - F.col("start")) / F.col("width")).cast("int")))
+    counts = (df.join(rng.select(*groups, "lo", "hi", "start", "width"), groups)
               .groupBy(*groups, idx.alias("bin")).agg(F.count("*").alias("count")))
     grid = rng.select(*groups, "start", "width", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (grid.join(counts, groups + ["bin"], "left")

@@ -53,7 +53,7 @@ def validate_uploads(file_uploads: DataFrame) -> DataFrame:
     pb_checks = [
         ("years", (F.size(F.coalesce(years, F.array().cast("array<string>"))) == 3)
          & F.forall(F.coalesce(years, F.array().cast("array<string>")),
-                    lambda y: F.coalesce(y.rlike(r"^[0-9]{4}$"), F.lit(False)))),
+                    lambda y: F.coalesce(y.rlike(r"^[0-9]{4}\z"), F.lit(False)))),
         ("name", F.lower(name) == F.lit(C.PRICE_BOOK_NAME.lower())),
         ("columns", _has_sheet(C.PARKING_SHEET) & _has_sheet(C.STORAGE_SHEET)
          & _contains_all(_sheet_cells(C.PARKING_SHEET), C.PARKING_SHEET_COLUMNS)

@@ -2,13 +2,9 @@
 
 ``base_path`` is the folder holding the raw tables (``file_uploads``,
 ``rent_roll_rows``, ``parking_rev``, ``storage_rev`` as Parquet).  Every job
-is a lazy plan over those tables; nothing is collected to the driver except
-the one-row check that a valid rent roll exists and, for the model jobs, the
-feature-name list.
-
-Outputs that are sums or means of floating-point values are rounded to 6
-decimals here (not in the operators) so that results do not depend on the
-order in which partitions were summed.
+reads those tables from the start.  Tables that a job needs several times
+(report periods, KPIs) are written to the shared folder while the job is
+defined; the rest of the plan is lazy.
 """
 
 from __future__ import annotations
@@ -31,13 +27,7 @@ from stallsight.operators import stats as ST
 from stallsight.operators import uploads as U
 from stallsight.sources.storage import durable, run_folder
 from stallsight.sources.tables import Sources
-
-FLOAT_DIGITS = 6
-
-
-def rounded(df: DataFrame, *cols: str, digits: int = FLOAT_DIGITS) -> DataFrame:
-    """Round the named double columns so summation order cannot change them."""
-    return df.select(*[F.round(F.col(c), digits).alias(c) if c in cols else F.col(c) for c in df.columns])
+from stallsight.sources.workbooks import decode_workbooks
 
 
 class Portfolio:
@@ -114,6 +104,10 @@ class Portfolio:
     def kpis_at_latest(self) -> DataFrame:
         return durable(self.kpis_for(self.latest))
 
+    def kpis_at(self, period=None) -> DataFrame:
+        """KPIs of one month, by default the latest."""
+        return self.kpis_at_latest if period is None else K.rows_at_period(self.kpis, period)
+
     @cached_property
     def kpis_recent(self) -> DataFrame:
         """KPIs of the latest month and the calendar month before it."""
@@ -128,8 +122,7 @@ class Portfolio:
 
     def prices(self, lower: float = 1.0, upper: float = 1.1, cap: bool = False,
                factor: float = 1.05, period=None) -> DataFrame:
-        rows = self.kpis_at_latest if period is None else K.rows_at_period(self.kpis, period)
-        bounds = P.bounds_for_rows(rows, lower, upper)
+        bounds = P.bounds_for_rows(self.kpis_at(period), lower, upper)
         if cap:
             bounds = P.competitor_capped_bounds(bounds, self.comps, factor)
         return P.optimize_prices(bounds)
@@ -177,7 +170,8 @@ def report_properties(spark: SparkSession, base_path: str) -> DataFrame:
 
 def report_line_audit(spark: SparkSession, base_path: str) -> DataFrame:
     """Per current upload, how its lines were used or dropped."""
-    return R.report_line_audit(Portfolio(spark, base_path).classified)
+    p = Portfolio(spark, base_path)
+    return R.report_line_audit(p.classified, p.current)
 
 
 def unparseable_lease_dates(spark: SparkSession, base_path: str) -> DataFrame:
@@ -221,14 +215,12 @@ def upcoming_move_ins(spark: SparkSession, base_path: str) -> DataFrame:
 
 def rent_to_market_gap(spark: SparkSession, base_path: str) -> DataFrame:
     """Charged rent against asking rent of occupied units."""
-    return rounded(L.rent_to_market_gap(Portfolio(spark, base_path).flagged),
-                   "mean_gap", "below_market_share")
+    return L.rent_to_market_gap(Portfolio(spark, base_path).flagged)
 
 
 def lease_term_stats(spark: SparkSession, base_path: str) -> DataFrame:
     """Lease length statistics per category and month."""
-    return rounded(L.lease_term_stats(Portfolio(spark, base_path).flagged),
-                   "mean_term", "median_term")
+    return L.lease_term_stats(Portfolio(spark, base_path).flagged)
 
 
 def new_properties_by_period(spark: SparkSession, base_path: str) -> DataFrame:
@@ -250,7 +242,7 @@ def portfolio_kpi_rollup(spark: SparkSession, base_path: str) -> DataFrame:
 
 def monthly_kpis(spark: SparkSession, base_path: str) -> DataFrame:
     """Nine KPIs per property, category and report month."""
-    return rounded(Portfolio(spark, base_path).kpis, "current_price")
+    return Portfolio(spark, base_path).kpis
 
 
 def latest_period(spark: SparkSession, base_path: str, order: str = "calendar") -> DataFrame:
@@ -260,18 +252,17 @@ def latest_period(spark: SparkSession, base_path: str, order: str = "calendar")
 
 def previous_month_prices(spark: SparkSession, base_path: str) -> DataFrame:
     """Every KPI row with the exact previous month's current price."""
-    return rounded(K.previous_month_prices(Portfolio(spark, base_path).kpis),
-                   "current_price", "previous_price")
+    return K.previous_month_prices(Portfolio(spark, base_path).kpis)
 
 
 def occupancy_moving_average(spark: SparkSession, base_path: str) -> DataFrame:
     """Three-month trailing occupancy per property and category."""
-    return rounded(K.occupancy_moving_average(Portfolio(spark, base_path).kpis), "avg_occupancy_3m")
+    return K.occupancy_moving_average(Portfolio(spark, base_path).kpis)
 
 
 def kpi_month_over_month(spark: SparkSession, base_path: str) -> DataFrame:
     """Month-over-month change of occupancy and unit counts."""
-    return rounded(K.kpi_month_over_month(Portfolio(spark, base_path).kpis), "occupancy_change")
+    return K.kpi_month_over_month(Portfolio(spark, base_path).kpis)
 
 
 def vacancy_streaks(spark: SparkSession, base_path: str) -> DataFrame:
@@ -283,7 +274,7 @@ def vacancy_streaks(spark: SparkSession, base_path: str) -> DataFrame:
 
 def ingest_price_books(spark: SparkSession, base_path: str) -> DataFrame:
     """Competitor price per property, category and year from valid books."""
-    return rounded(Portfolio(spark, base_path).comps, "comp_price")
+    return Portfolio(spark, base_path).comps
 
 
 def duplicate_competitor_rows(spark: SparkSession, base_path: str) -> DataFrame:
@@ -294,14 +285,13 @@ def duplicate_competitor_rows(spark: SparkSession, base_path: str) -> DataFrame:
 
 def competitor_price_history(spark: SparkSession, base_path: str) -> DataFrame:
     """Year-over-year change of competitor prices."""
-    return rounded(comp.competitor_price_history(Portfolio(spark, base_path).comps),
-                   "comp_price", "prev_price", "change")
+    return comp.competitor_price_history(Portfolio(spark, base_path).comps)
 
 
 def kpis_with_competitor_prices(spark: SparkSession, base_path: str) -> DataFrame:
     """KPI rows with the competitor price of their property, category and year."""
     p = Portfolio(spark, base_path)
-    return rounded(comp.attach_competitor_prices(p.kpis, p.comps), "current_price", "comp_price")
+    return comp.attach_competitor_prices(p.kpis, p.comps)
 
 
 def missing_competitor_prices(spark: SparkSession, base_path: str) -> DataFrame:
@@ -325,15 +315,13 @@ def storage_capacity_utilisation(spark: SparkSession, base_path: str) -> DataFra
 def storage_competitor_average(spark: SparkSession, base_path: str) -> DataFrame:
     """Mean of the plain-number competitor storage quotes per site and year."""
     s = Sources.load(spark, base_path)
-    return rounded(comp.storage_competitor_average(s.file_uploads, s.storage_rev).drop("own_charge"),
-                   "average_charge")
+    return comp.storage_competitor_average(s.file_uploads, s.storage_rev).drop("own_charge")
 
 
 def storage_competitor_gap(spark: SparkSession, base_path: str) -> DataFrame:
     """Own storage charge against the competitor average of the same year."""
     s = Sources.load(spark, base_path)
-    return rounded(comp.storage_competitor_gap(comp.storage_competitor_average(s.file_uploads, s.storage_rev)),
-                   "average_charge", "gap")
+    return comp.storage_competitor_gap(comp.storage_competitor_average(s.file_uploads, s.storage_rev))
 
 
 def storage_occupancy_reconciliation(spark: SparkSession, base_path: str) -> DataFrame:
@@ -343,40 +331,53 @@ def storage_occupancy_reconciliation(spark: SparkSession, base_path: str) -> Dat
     return comp.storage_occupancy_reconciliation(p.src.file_uploads, p.src.storage_rev, storage)
 
 
+# --- workbooks ---------------------------------------------------------------
+
+def workbook_cells(spark: SparkSession, base_path: str) -> DataFrame:
+    """Sheet cells of every landed workbook with file, sheet and row position."""
+    files = spark.read.parquet(f"{base_path}/workbook_files.parquet")
+    return decode_workbooks(files.select(F.concat_ws("/", "portfolio", "file_id", "file_name").alias("path"), "content"))
+
+
 # --- pricing -----------------------------------------------------------------
 
 def price_bounds(spark: SparkSession, base_path: str, lower_factor: float = 1.0,
-                 upper_factor: float = 1.1) -> DataFrame:
-    """Allowed price range per property and category at the latest month."""
-    p = Portfolio(spark, base_path)
-    return P.bounds_for_rows(p.kpis_at_latest, lower_factor, upper_factor)
+                 upper_factor: float = 1.1, period=None) -> DataFrame:
+    """Allowed price range per property and category at ``period``, by default the latest month."""
+    return P.bounds_for_rows(Portfolio(spark, base_path).kpis_at(period), lower_factor, upper_factor)
 
 
 def competitor_capped_bounds(spark: SparkSession, base_path: str, lower_factor: float = 1.0,
-                             upper_factor: float = 1.1, factor: float = 1.05) -> DataFrame:
+                             upper_factor: float = 1.1, factor: float = 1.05, period=None) -> DataFrame:
     """Price ranges capped at a margin over the competitor price."""
     p = Portfolio(spark, base_path)
-    bounds = P.bounds_for_rows(p.kpis_at_latest, lower_factor, upper_factor)
-    return rounded(P.competitor_capped_bounds(bounds, p.comps, factor), "comp_price", "upper")
+    bounds = P.bounds_for_rows(p.kpis_at(period), lower_factor, upper_factor)
+    return P.competitor_capped_bounds(bounds, p.comps, factor)
 
 
-def optimal_prices(spark: SparkSession, base_path: str, cap: bool = False) -> DataFrame:
+def optimal_prices(spark: SparkSession, base_path: str, cap: bool = False, lower_factor: float = 1.0,
+                   upper_factor: float = 1.1, period=None) -> DataFrame:
     """Revenue-maximising price and status per property and category."""
-    prices = Portfolio(spark, base_path).prices(cap=cap)
-    return rounded(prices.select("property_code", "category", "period", "weight", "price", "status"), "price")
+    prices = Portfolio(spark, base_path).prices(lower_factor, upper_factor, cap, period=period)
+    return prices.select("property_code", "category", "period", "weight", "price", "status")
 
 
-def pricing_objective(spark: SparkSession, base_path: str, cap: bool = False) -> DataFrame:
+def pricing_objective(spark: SparkSession, base_path: str, cap: bool = False, lower_factor: float = 1.0,
+                      upper_factor: float = 1.1, period=None) -> DataFrame:
     """Occupancy-weighted sum of chosen prices per category."""
-    return rounded(P.pricing_objective(Portfolio(spark, base_path).prices(cap=cap)), "objective")
+    return P.pricing_objective(Portfolio(spark, base_path).prices(lower_factor, upper_factor, cap, period=period))
+
 
+def revenue_impact(spark: SparkSession, base_path: str, base_period=None, cap: bool = False,
+                   lower_factor: float = 1.0, upper_factor: float = 1.1, period=None) -> DataFrame:
+    """Monthly revenue per category at current and at recommended prices.
 
-def revenue_impact(spark: SparkSession, base_path: str, base_period=None, cap: bool = False) -> DataFrame:
-    """Monthly revenue per category at current and at recommended prices."""
+    Prices are for ``period``, by default the latest month, and are compared
+    with the rents of ``base_period``, by default the same month.
+    """
     p = Portfolio(spark, base_path)
-    base = p.kpis_at_latest if base_period is None else K.rows_at_period(p.kpis, base_period)
-    return rounded(P.revenue_impact(p.prices(cap=cap), base),
-                   "current_revenue", "optimized_revenue", "change")
+    base = p.kpis_at(period if base_period is None else base_period)
+    return P.revenue_impact(p.prices(lower_factor, upper_factor, cap, period=period), base)
 
 
 def price_recommendations(spark: SparkSession, base_path: str) -> DataFrame:
@@ -384,28 +385,26 @@ def price_recommendations(spark: SparkSession, base_path: str) -> DataFrame:
     p = Portfolio(spark, base_path)
     recent = p.kpis_recent
     prices = P.optimize_prices(P.bounds_for_rows(K.rows_at_period(recent, p.latest)))
-    return rounded(P.price_comparison(prices, recent),
-                   "optimized_price", "previous_price", "difference")
+    return P.price_comparison(prices, recent)
 
 
 def price_recommendation_history(spark: SparkSession, base_path: str) -> DataFrame:
     """The pricing rule replayed for every report month."""
     p = Portfolio(spark, base_path)
     prices = P.optimize_prices(P.bounds_for_rows(p.kpis))
-    return rounded(P.price_comparison(prices, p.kpis), "optimized_price", "previous_price", "difference")
+    return P.price_comparison(prices, p.kpis)
 
 
 def price_limit_scenarios(spark: SparkSession, base_path: str, scenarios=P.DEFAULT_SCENARIOS) -> DataFrame:
     """Pricing outcomes under several lower and upper limit pairs."""
     p = Portfolio(spark, base_path)
-    return rounded(P.price_limit_scenarios(p.kpis_at_latest, scenarios), "objective", "optimized_revenue")
+    return P.price_limit_scenarios(p.kpis_at_latest, scenarios)
 
 
 def price_position_vs_competitors(spark: SparkSession, base_path: str) -> DataFrame:
     """Charged price against the competitor price of the same year."""
     p = Portfolio(spark, base_path)
-    return rounded(P.price_position(comp.attach_competitor_prices(p.kpis, p.comps)),
-                   "current_price", "comp_price", "gap", "ratio")
+    return P.price_position(comp.attach_competitor_prices(p.kpis, p.comps))
 
 
 # --- statistics --------------------------------------------------------------
@@ -417,25 +416,23 @@ def kpi_column_profile(spark: SparkSession, base_path: str) -> DataFrame:
 
 def kpi_summary_stats(spark: SparkSession, base_path: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each KPI per category and month."""
-    return rounded(ST.summary_stats(Portfolio(spark, base_path).kpis),
-                   "mean", "stddev", "min", "q1", "median", "q3", "max")
+    return ST.summary_stats(Portfolio(spark, base_path).kpis)
 
 
 def kpi_correlations(spark: SparkSession, base_path: str) -> DataFrame:
     """Pearson correlation of every KPI pair per category."""
-    return rounded(ST.correlation_matrix(Portfolio(spark, base_path).kpis), "r")
+    return ST.correlation_matrix(Portfolio(spark, base_path).kpis)
 
 
 def occupancy_histogram(spark: SparkSession, base_path: str, bins: int = 10) -> DataFrame:
     """Ten equal-width occupancy bins per category and month."""
-    return rounded(ST.histogram(Portfolio(spark, base_path).kpis, ["category", "period"], "occupancy_pct", bins),
-                   "lower", "upper")
+    return ST.histogram(Portfolio(spark, base_path).kpis, ["category", "period"], "occupancy_pct", bins)
 
 
 def occupancy_density(spark: SparkSession, base_path: str, points: int = 200) -> DataFrame:
     """Kernel density curve of occupancy per category and month."""
-    return rounded(ST.density_curve(Portfolio(spark, base_path).kpis, ["category", "period"],
-                                    "occupancy_pct", points), "x", "density")
+    return ST.density_curve(Portfolio(spark, base_path).kpis, ["category", "period"],
+                                    "occupancy_pct", points)
 
 
 def approx_occupancy_quantiles(spark: SparkSession, base_path: str) -> DataFrame:
@@ -457,8 +454,7 @@ def market_rent_percentiles(spark: SparkSession, base_path: str) -> DataFrame:
     leases = Portfolio(spark, base_path).leases
     rents = leases.filter(F.col("market_rent").isNotNull() & (F.col("market_rent") != 0))
     q = ST.exact_quantiles(rents, ["category", "period"], "market_rent", {"p50": 0.5, "p90": 0.9})
-    return rounded(q.select("category", "period", F.col("n").cast("long").alias("units"), "p50", "p90"),
-                   "p50", "p90")
+    return q.select("category", "period", F.col("n").cast("long").alias("units"), "p50", "p90")
 
 
 # --- panels ------------------------------------------------------------------
@@ -477,7 +473,7 @@ def kpi_panel_unpivot(spark: SparkSession, base_path: str) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return rounded(out, "current_price")
+    return out
 
 
 # --- occupancy model ---------------------------------------------------------
@@ -572,7 +568,7 @@ def occupancy_features(spark: SparkSession, base_path: str, history_only: bool =
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return rounded(out, "value")
+    return out
 
 
 def train_test_split(spark: SparkSession, base_path: str) -> DataFrame:
@@ -605,7 +601,7 @@ def selected_features(spark: SparkSession, base_path: str, threshold: float = 0.
 
 def occupancy_test_predictions(spark: SparkSession, base_path: str) -> DataFrame:
     """Refit forest's predictions for the held-out test properties."""
-    return rounded(OccupancyModels(Portfolio(spark, base_path)).test_predictions(), "predicted")
+    return OccupancyModels(Portfolio(spark, base_path)).test_predictions()
 
 
 def score_occupancy_batch(spark: SparkSession, base_path: str, model_dir: str | None = None) -> DataFrame:
@@ -624,7 +620,7 @@ def score_occupancy_batch(spark: SparkSession, base_path: str, model_dir: str |
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return rounded(out, "predicted")
+    return out
 
 
 def _stand_in_scores(p: Portfolio) -> DataFrame:
@@ -640,19 +636,19 @@ def _stand_in_scores(p: Portfolio) -> DataFrame:
 def prediction_residuals(spark: SparkSession, base_path: str) -> DataFrame:
     """Actual, predicted and residual occupancy with per-category ranges."""
     res = M.residuals(_stand_in_scores(Portfolio(spark, base_path)))
-    return rounded(res.select("category", "property_code", "actual", "predicted", "residual", "actual_min",
-                              "actual_max", "predicted_min", "predicted_max"), "residual")
+    return res.select("category", "property_code", "actual", "predicted", "residual", "actual_min",
+                              "actual_max", "predicted_min", "predicted_max")
 
 
 def model_rmse(spark: SparkSession, base_path: str) -> DataFrame:
     """Root mean squared error of occupancy predictions per category."""
-    return rounded(M.rmse(M.residuals(_stand_in_scores(Portfolio(spark, base_path)))), "rmse")
+    return M.rmse(M.residuals(_stand_in_scores(Portfolio(spark, base_path))))
 
 
 def bootstrap_prediction_band(spark: SparkSession, base_path: str, replicates: int = 1000) -> DataFrame:
     """Seeded bootstrap 95% prediction band per category."""
     res = M.residuals(_stand_in_scores(Portfolio(spark, base_path)))
-    return rounded(M.bootstrap_band(res, replicates), "lower", "upper")
+    return M.bootstrap_band(res, replicates)
 
 
 def occupancy_forecast_next_month(spark: SparkSession, base_path: str) -> DataFrame:
@@ -677,4 +673,4 @@ def occupancy_forecast_next_month(spark: SparkSession, base_path: str) -> DataFr
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return rounded(out, "predicted")
+    return out

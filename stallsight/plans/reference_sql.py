@@ -6,8 +6,7 @@ views named ``file_uploads``, ``rent_roll_rows``, ``parking_rev`` and
 rows.  They are written independently of the Spark plans (for instance the
 section of a line is found as the greatest header row at or above it over
 the whole upload, and the modal rent by ranking counts), so a shared
-mistake is unlikely.  Doubles that come from sums and means are rounded to 6
-decimals, as the jobs do.
+mistake is unlikely.
 """
 
 from __future__ import annotations
@@ -169,7 +168,7 @@ kpis AS (
     coalesce(a.total_units, 0) AS total_units, coalesce(a.occupied_units, 0) AS occupied_units,
     {_pct('coalesce(a.occupied_units, 0)', 'coalesce(a.total_units, 0)')} AS occupancy_pct,
     coalesce(a.new_leases, 0) AS new_leases, coalesce(a.ending_leases, 0) AS ending_leases,
-    coalesce(r.market_rent, 0.0) AS market_price, round(coalesce(a.current_price, 0.0), 6) AS current_price,
+    coalesce(r.market_rent, 0.0) AS market_price, (coalesce(a.current_price, 0.0)) AS current_price,
     {_pct('coalesce(a.ending_leases, 0)', 'coalesce(a.total_units, 0)')} AS turnover_pct,
     {_pct('coalesce(r.market_rent, 0.0)', 'coalesce(a.total_units, 0)')} AS ending_lease_rate_pct
   FROM grid g
@@ -331,16 +330,16 @@ FROM flagged GROUP BY ALL"""
 
 RENT_TO_MARKET_GAP_SQL = f"""WITH {_LEASES}
 SELECT property_code, category, period, CAST(count(*) AS BIGINT) AS units_compared,
-       round(avg(current_rent - market_rent), 6) AS mean_gap,
-       round(avg(CASE WHEN current_rent < market_rent THEN 1.0 ELSE 0.0 END), 6) AS below_market_share
+       (avg(current_rent - market_rent)) AS mean_gap,
+       (avg(CASE WHEN current_rent < market_rent THEN 1.0 ELSE 0.0 END)) AS below_market_share
 FROM flagged
 WHERE occupied = 1 AND market_rent IS NOT NULL AND market_rent <> 0
   AND current_rent IS NOT NULL AND current_rent <> 0
 GROUP BY ALL"""
 
 LEASE_TERM_STATS_SQL = f"""WITH {_LEASES}
-SELECT category, period, CAST(count(*) AS BIGINT) AS leases, round(avg(term_months), 6) AS mean_term,
-       min(term_months) AS min_term, round(quantile_cont(term_months, 0.5), 6) AS median_term,
+SELECT category, period, CAST(count(*) AS BIGINT) AS leases, (avg(term_months)) AS mean_term,
+       min(term_months) AS min_term, (quantile_cont(term_months, 0.5)) AS median_term,
        max(term_months) AS max_term
 FROM flagged WHERE term_months IS NOT NULL GROUP BY ALL"""
 
@@ -373,14 +372,14 @@ PREVIOUS_MONTH_PRICES_SQL = f"WITH {_KPIS} SELECT * FROM prev_prices"
 
 OCCUPANCY_MOVING_AVERAGE_SQL = f"""WITH {_KPIS}
 SELECT k.property_code, k.category, k.period, k.occupancy_pct,
-       round(avg(o.occupancy_pct), 6) AS avg_occupancy_3m, CAST(count(*) AS INTEGER) AS months_used
+       (avg(o.occupancy_pct)) AS avg_occupancy_3m, CAST(count(*) AS INTEGER) AS months_used
 FROM kpis k JOIN kpis o ON o.property_code = k.property_code AND o.category = k.category
                        AND o.period BETWEEN k.period - INTERVAL 2 MONTH AND k.period
 GROUP BY k.property_code, k.category, k.period, k.occupancy_pct"""
 
 KPI_MONTH_OVER_MONTH_SQL = f"""WITH {_KPIS}
 SELECT k.property_code, k.category, k.period, k.occupancy_pct, p.occupancy_pct AS prev_occupancy_pct,
-       round(k.occupancy_pct - p.occupancy_pct, 6) AS occupancy_change, k.total_units,
+       (k.occupancy_pct - p.occupancy_pct) AS occupancy_change, k.total_units,
        p.total_units AS prev_total_units, k.total_units - p.total_units AS units_change
 FROM kpis k LEFT JOIN kpis p ON p.property_code = k.property_code AND p.category = k.category
                             AND p.period = CAST(k.period - INTERVAL 1 MONTH AS DATE)"""
@@ -396,7 +395,7 @@ SELECT property_code, category, min(period) AS start_period, max(period) AS end_
        CAST(count(*) AS INTEGER) AS months
 FROM vac GROUP BY property_code, category, grp"""
 
-INGEST_PRICE_BOOKS_SQL = f"WITH {_COMPS} SELECT property_code, category, year, round(comp_price, 6) AS comp_price, upload_id FROM comps"
+INGEST_PRICE_BOOKS_SQL = f"WITH {_COMPS} SELECT property_code, category, year, (comp_price) AS comp_price, upload_id FROM comps"
 
 DUPLICATE_COMPETITOR_ROWS_SQL = f"""WITH {_COMPS}
 SELECT upload_id, 'Parking Rev' AS sheet, row_no, property_code, CAST(copies AS BIGINT) AS copies
@@ -405,13 +404,13 @@ UNION ALL
 SELECT upload_id, 'Storage Rev', row_no, property_code, CAST(copies AS BIGINT) FROM stor WHERE copies > 1"""
 
 COMPETITOR_PRICE_HISTORY_SQL = f"""WITH {_COMPS}
-SELECT c.property_code, c.category, c.year, round(c.comp_price, 6) AS comp_price,
-       round(p.comp_price, 6) AS prev_price, round(c.comp_price - p.comp_price, 6) AS change
+SELECT c.property_code, c.category, c.year, (c.comp_price) AS comp_price,
+       (p.comp_price) AS prev_price, (c.comp_price - p.comp_price) AS change
 FROM comps c JOIN comps p ON p.property_code = c.property_code AND p.category = c.category
                          AND p.year = c.year - 1"""
 
 KPIS_WITH_COMPETITOR_PRICES_SQL = f"""WITH {_ALL}
-SELECT k.*, round(coalesce(c.comp_price, 0.0), 6) AS comp_price
+SELECT k.*, (coalesce(c.comp_price, 0.0)) AS comp_price
 FROM kpis k LEFT JOIN comps c ON c.property_code = k.property_code AND c.category = k.category
                              AND c.year = year(k.period)"""
 
@@ -440,14 +439,14 @@ FROM stor"""
 
 STORAGE_COMPETITOR_AVERAGE_SQL = f"""WITH {_COMPS}
 SELECT upload_id, row_no, property_code, CAST(year AS INTEGER) AS year, CAST(len(q) AS INTEGER) AS quotes_used,
-       round(CASE WHEN len(q) > 0 THEN list_sum(q) / len(q) ELSE 0.0 END, 6) AS average_charge
+       (CASE WHEN len(q) > 0 THEN list_sum(q) / len(q) ELSE 0.0 END) AS average_charge
 FROM stor_years"""
 
 STORAGE_COMPETITOR_GAP_SQL = f"""WITH {_COMPS}
 SELECT upload_id, row_no, property_code, CAST(year AS INTEGER) AS year, own_charge, average_charge,
-       round(coalesce(own_charge - average_charge, 0.0), 6) AS gap
+       (coalesce(own_charge - average_charge, 0.0)) AS gap
 FROM (SELECT *, own AS own_charge,
-             round(CASE WHEN len(q) > 0 THEN list_sum(q) / len(q) ELSE 0.0 END, 6) AS average_charge
+             (CASE WHEN len(q) > 0 THEN list_sum(q) / len(q) ELSE 0.0 END) AS average_charge
       FROM stor_years)"""
 
 PRICE_BOUNDS_SQL = f"""WITH {_KPIS}
@@ -455,19 +454,19 @@ SELECT property_code, category, period, market_price, weight, lower, upper FROM
 
 COMPETITOR_CAPPED_BOUNDS_SQL = f"""WITH {_ALL}
 SELECT b.property_code, b.category, b.period, b.weight, b.lower,
-       round(CASE WHEN c.comp_price IS NOT NULL AND c.comp_price <> 0 THEN least(b.upper, 1.05 * c.comp_price)
-             ELSE b.upper END, 6) AS upper,
-       round(c.comp_price, 6) AS comp_price, coalesce(c.comp_price IS NOT NULL AND c.comp_price <> 0, false) AS capped
+       (CASE WHEN c.comp_price IS NOT NULL AND c.comp_price <> 0 THEN least(b.upper, 1.05 * c.comp_price)
+             ELSE b.upper END) AS upper,
+       (c.comp_price) AS comp_price, coalesce(c.comp_price IS NOT NULL AND c.comp_price <> 0, false) AS capped
 FROM bounds b LEFT JOIN comps c ON c.property_code = b.property_code AND c.category = b.category
                                AND c.year = year(b.period)"""
 
 OPTIMAL_PRICES_SQL = f"""WITH {_KPIS}
-SELECT property_code, category, period, weight, round(price, 6) AS price, status FROM prices"""
+SELECT property_code, category, period, weight, (price) AS price, status FROM prices"""
 
 PRICING_OBJECTIVE_SQL = f"""WITH {_KPIS}
 SELECT category, CAST(count(*) AS BIGINT) AS properties,
        CAST(count(*) FILTER (status = 'infeasible') AS BIGINT) AS infeasible,
-       round(coalesce(sum(weight * price), 0.0), 6) AS objective
+       (coalesce(sum(weight * price), 0.0)) AS objective
 FROM prices GROUP BY category"""
 
 REVENUE_IMPACT_SQL = f"""WITH {_KPIS},
@@ -477,14 +476,14 @@ pairs AS (
                            AND k.period = p.period
 )
 SELECT category, CAST(count(*) AS BIGINT) AS properties,
-       round(sum(base_price * u * weight * 0.01), 6) AS current_revenue,
-       round(sum(coalesce(price, 0.0) * u * weight * 0.01), 6) AS optimized_revenue,
-       round(sum(coalesce(price, 0.0) * u * weight * 0.01) - sum(base_price * u * weight * 0.01), 6) AS change
+       (sum(base_price * u * weight * 0.01)) AS current_revenue,
+       (sum(coalesce(price, 0.0) * u * weight * 0.01)) AS optimized_revenue,
+       (sum(coalesce(price, 0.0) * u * weight * 0.01) - sum(base_price * u * weight * 0.01)) AS change
 FROM pairs GROUP BY category"""
 
 PRICE_RECOMMENDATIONS_SQL = f"""WITH {_KPIS}
-SELECT p.property_code, p.category, p.period, round(p.price, 6) AS optimized_price,
-       round(q.previous_price, 6) AS previous_price, round(p.price - q.previous_price, 6) AS difference, p.status
+SELECT p.property_code, p.category, p.period, (p.price) AS optimized_price,
+       (q.previous_price) AS previous_price, (p.price - q.previous_price) AS difference, p.status
 FROM prices p JOIN prev_prices q USING (property_code, category, period)"""
 
 PRICE_RECOMMENDATION_HISTORY_SQL = f"""WITH {_KPIS},
@@ -496,8 +495,8 @@ all_prices AS (
          WHEN occupancy_pct > 0 THEN 'optimal' ELSE 'indifferent' END AS status
   FROM kpis
 )
-SELECT p.property_code, p.category, p.period, round(p.price, 6) AS optimized_price,
-       round(q.previous_price, 6) AS previous_price, round(p.price - q.previous_price, 6) AS difference, p.status
+SELECT p.property_code, p.category, p.period, (p.price) AS optimized_price,
+       (q.previous_price) AS previous_price, (p.price - q.previous_price) AS difference, p.status
 FROM all_prices p JOIN prev_prices q USING (property_code, category, period)"""
 
 PRICE_LIMIT_SCENARIOS_SQL = f"""WITH {_KPIS},
@@ -510,15 +509,15 @@ sb AS (
   FROM kpis k CROSS JOIN scen s WHERE k.period = (SELECT period FROM latest)
 ),
 sp AS (SELECT *, CASE WHEN lo > hi THEN NULL WHEN weight > 0 THEN hi ELSE lo END AS price FROM sb)
-SELECT lower_factor, upper_factor, category, round(coalesce(sum(weight * price), 0.0), 6) AS objective,
-       round(sum(coalesce(price, 0.0) * total_units * weight * 0.01), 6) AS optimized_revenue,
+SELECT lower_factor, upper_factor, category, (coalesce(sum(weight * price), 0.0)) AS objective,
+       (sum(coalesce(price, 0.0) * total_units * weight * 0.01)) AS optimized_revenue,
        CAST(count(*) FILTER (lo > hi) AS BIGINT) AS infeasible
 FROM sp GROUP BY ALL"""
 
 PRICE_POSITION_VS_COMPETITORS_SQL = f"""WITH {_ALL}
-SELECT k.property_code, k.category, k.period, round(k.current_price, 6) AS current_price,
-       round(c.comp_price, 6) AS comp_price, round(k.current_price - c.comp_price, 6) AS gap,
-       round(k.current_price / c.comp_price, 6) AS ratio, k.current_price > c.comp_price AS above
+SELECT k.property_code, k.category, k.period, (k.current_price) AS current_price,
+       (c.comp_price) AS comp_price, (k.current_price - c.comp_price) AS gap,
+       (k.current_price / c.comp_price) AS ratio, k.current_price > c.comp_price AS above
 FROM kpis k JOIN comps c ON c.property_code = k.property_code AND c.category = k.category
                         AND c.year = year(k.period)
 WHERE c.comp_price > 0 AND k.current_price > 0"""
@@ -549,17 +548,17 @@ KPI_COLUMN_PROFILE_SQL = f"WITH {_KPIS}\n" + "\nUNION ALL\n".join(
     f"CAST(count(*) AS BIGINT) AS rows FROM kpis" for c, t in _KPI_TYPES)
 
 KPI_SUMMARY_STATS_SQL = f"""WITH {_LONG}
-SELECT category, period, metric, CAST(count(*) AS BIGINT) AS n, round(avg(value), 6) AS mean,
-       round(stddev_samp(value), 6) AS stddev, round(min(value), 6) AS min,
-       round(quantile_cont(value, 0.25), 6) AS q1, round(quantile_cont(value, 0.5), 6) AS median,
-       round(quantile_cont(value, 0.75), 6) AS q3, round(max(value), 6) AS max
+SELECT category, period, metric, CAST(count(*) AS BIGINT) AS n, (avg(value)) AS mean,
+       (stddev_samp(value)) AS stddev, (min(value)) AS min,
+       (quantile_cont(value, 0.25)) AS q1, (quantile_cont(value, 0.5)) AS median,
+       (quantile_cont(value, 0.75)) AS q3, (max(value)) AS max
 FROM long_kpis GROUP BY ALL"""
 
 KPI_CORRELATIONS_SQL = f"""WITH {_LONG}
 SELECT a.category, a.metric AS metric_a, b.metric AS metric_b, CAST(count(*) AS BIGINT) AS n,
-       round(CASE WHEN count(*) < 2 OR stddev_samp(a.value) = 0 OR stddev_samp(b.value) = 0 THEN NULL
+       (CASE WHEN count(*) < 2 OR stddev_samp(a.value) = 0 OR stddev_samp(b.value) = 0 THEN NULL
                   WHEN a.metric = b.metric THEN 1.0
-                  ELSE greatest(-1.0, least(1.0, corr(a.value, b.value))) END, 6) AS r
+                  ELSE greatest(-1.0, least(1.0, corr(a.value, b.value))) END) AS r
 FROM long_kpis a JOIN long_kpis b
   ON a.category = b.category AND a.period = b.period AND a.property_code = b.property_code
 GROUP BY a.category, a.metric, b.metric"""
@@ -577,8 +576,8 @@ binned AS (
   FROM kpis k JOIN rng r USING (category, period)
 )
 SELECT r.category, r.period, CAST(b.bin AS INTEGER) AS bin,
-       round(r.start + b.bin * ((r.stop - r.start) / 10.0), 6) AS lower,
-       round(r.start + (b.bin + 1) * ((r.stop - r.start) / 10.0), 6) AS upper,
+       (r.start + b.bin * ((r.stop - r.start) / 10.0)) AS lower,
+       (r.start + (b.bin + 1) * ((r.stop - r.start) / 10.0)) AS upper,
        CAST((SELECT count(*) FROM binned x WHERE x.category = r.category AND x.period = r.period
                                               AND x.bin = b.bin) AS BIGINT) AS count
 FROM rng r CROSS JOIN (SELECT unnest(range(10)) AS bin) b"""
@@ -595,14 +594,14 @@ dgrid AS (
          (lo - 3 * h) + p * ((hi - lo + 6 * h) / 199.0) AS x
   FROM g CROSS JOIN (SELECT unnest(range(200)) AS p)
 )
-SELECT dgrid.category, dgrid.period, CAST(point AS INTEGER) AS point, round(x, 6) AS x,
-       round(avg(exp(-pow((x - k.occupancy_pct) / h, 2) / 2)) / (h * sqrt(2 * pi())), 6) AS density
+SELECT dgrid.category, dgrid.period, CAST(point AS INTEGER) AS point, (x) AS x,
+       (avg(exp(-pow((x - k.occupancy_pct) / h, 2) / 2)) / (h * sqrt(2 * pi()))) AS density
 FROM dgrid JOIN kpis k ON k.category = dgrid.category AND k.period = dgrid.period
 GROUP BY dgrid.category, dgrid.period, point, x, h"""
 
 MARKET_RENT_PERCENTILES_SQL = f"""WITH {_LEASES}
 SELECT category, period, CAST(count(*) AS BIGINT) AS units,
-       round(quantile_cont(market_rent, 0.5), 6) AS p50, round(quantile_cont(market_rent, 0.9), 6) AS p90
+       (quantile_cont(market_rent, 0.5)) AS p50, (quantile_cont(market_rent, 0.9)) AS p90
 FROM leases WHERE market_rent IS NOT NULL AND market_rent <> 0 GROUP BY ALL"""
 
 KPI_PANEL_UNPIVOT_SQL = f"""WITH {_KPIS},
@@ -627,13 +626,13 @@ scores AS (
 )"""
 
 PREDICTION_RESIDUALS_SQL = f"""WITH {_STAND_IN}
-SELECT category, property_code, actual, predicted, round(residual, 6) AS residual,
+SELECT category, property_code, actual, predicted, (residual) AS residual,
        min(actual) OVER w AS actual_min, max(actual) OVER w AS actual_max,
        min(predicted) OVER w AS predicted_min, max(predicted) OVER w AS predicted_max
 FROM scores WINDOW w AS (PARTITION BY category)"""
 
 MODEL_RMSE_SQL = f"""WITH {_STAND_IN}
-SELECT category, CAST(count(*) AS BIGINT) AS n, round(sqrt(avg(residual * residual)), 6) AS rmse
+SELECT category, CAST(count(*) AS BIGINT) AS n, (sqrt(avg(residual * residual))) AS rmse
 FROM scores GROUP BY category"""
 
 MISSING_HEADER_COLUMNS_SQL = """
@@ -664,7 +663,7 @@ props AS (SELECT category, property_code, occupancy_pct AS label FROM kpis WHERE
 months AS (SELECT DISTINCT category, period FROM kpis),
 kpi_features AS (
   SELECT p.category, p.property_code, m.metric || ':' || strftime(mo.period, '%Y-%m') AS feature,
-         round(coalesce(l.value, 0.0), 6) AS value, p.label
+         (coalesce(l.value, 0.0)) AS value, p.label
   FROM props p JOIN months mo USING (category) CROSS JOIN metric_names m
   LEFT JOIN long_kpis l ON l.category = p.category AND l.property_code = p.property_code
                        AND l.period = mo.period AND l.metric = m.metric
@@ -672,7 +671,7 @@ kpi_features AS (
 ),
 comp_features AS (
   SELECT p.category, p.property_code, 'comp_price:' || CAST(y.year AS VARCHAR) AS feature,
-         round(coalesce(c.comp_price, 0.0), 6) AS value, p.label
+         (coalesce(c.comp_price, 0.0)) AS value, p.label
   FROM props p JOIN (SELECT DISTINCT category, year FROM comps) y USING (category)
   LEFT JOIN comps c ON c.property_code = p.property_code AND c.category = p.category AND c.year = y.year
 )

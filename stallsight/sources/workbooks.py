@@ -13,6 +13,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -84,7 +85,7 @@ def _decode_batches(batches):
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
                 decoded = decode_xlsx(bytes(content))
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
+            except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ElementTree.ParseError):
                 decoded = [(None, -1, None)]
             rows.extend((path, s, r, c) for s, r, c in decoded)
         yield pd.DataFrame(rows, columns=["source_file", "sheet", "row_no", "cells"])

@@ -26,7 +26,7 @@ from stallsight.operators import reports as R
 from stallsight.operators import uploads as U
 from stallsight.sources.storage import create_empty, run_folder
 from stallsight.sources.tables import RAW_SCHEMAS
-from stallsight.streaming.landing import (LandingStore, overwrite_partitions, run_available,
+from stallsight.streaming.landing import (LandingStore, filled, overwrite_partitions, run_available,
                                           table_stream, tagged_union)
 
 LEASE_SCHEMA = ("upload_id bigint, row_no int, property_code string, unit_code string, category string, "
@@ -86,7 +86,7 @@ def _restate_leases(store: LandingStore, touched: DataFrame, out: str, quarantin
     current = (U.current_uploads(U.report_periods(manifest, require_rows=False))
                .join(touched, ["portfolio", "period"], "left_semi"))
     leases = R.lease_rows(R.line_class(R.report_lines(lines, current)))
-    overwrite_partitions(leases, out, ["period", "portfolio"])
+    overwrite_partitions(leases, out, ["period", "portfolio"], touched)
     invalid = U.validate_uploads(manifest).filter(~F.col("ok")).select("upload_id", "reason")
     lines.join(invalid, "upload_id").write.mode("overwrite").parquet(quarantine)
 
@@ -114,7 +114,7 @@ def stream_report_leases(spark: SparkSession, base_path: str, work_dir: str | No
         _restate_leases(store, _touched_months(store, parts), out, quarantine)
 
     run_available(_source(spark, base_path, schemas, max_files_per_trigger), f"{work}/checkpoint", handle)
-    return spark.read.schema(LEASE_SCHEMA).parquet(out).select(*R.LEASE_COLUMNS)
+    return filled(spark.read.schema(LEASE_SCHEMA).parquet(out), "upload_id").select(*R.LEASE_COLUMNS)
 
 
 # --- KPIs --------------------------------------------------------------------
@@ -137,10 +137,10 @@ def stream_monthly_kpis(spark: SparkSession, base_path: str, work_dir: str | Non
         report = R.report_lines(lines, current)
         flagged = L.lease_flags(R.lease_rows(R.line_class(report)))
         kpis = K.monthly_kpis(flagged, R.report_properties(R.header_lines(lines, current)))
-        overwrite_partitions(kpis, out, ["period"])
+        overwrite_partitions(kpis, out, ["period"], periods)
 
     run_available(_source(spark, base_path, schemas, max_files_per_trigger), f"{work}/checkpoint", handle)
-    return spark.read.schema(KPI_SCHEMA).parquet(out).select(*K.KPI_COLUMNS)
+    return filled(spark.read.schema(KPI_SCHEMA).parquet(out), "property_code").select(*K.KPI_COLUMNS)
 
 
 # --- competitor prices -------------------------------------------------------

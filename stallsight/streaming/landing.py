@@ -80,7 +80,18 @@ def run_available(stream: DataFrame, checkpoint: str,
     query.awaitTermination()
 
 
-def overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others keep their files."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def overwrite_partitions(df: DataFrame, path: str, by: list[str], touched: DataFrame) -> None:
+    """Replace every partition named in ``touched`` with its rows of ``df``; others keep their files.
+
+    A partition without rows now gets one row whose other columns are null,
+    which takes the place of the old rows; ``filled`` leaves such rows out.
+    """
+    emptied = touched.select(*by).distinct().join(df.select(*by).distinct(), by, "left_anti")
+    (df.unionByName(emptied, allowMissingColumns=True)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
+
+
+def filled(table: DataFrame, key: str) -> DataFrame:
+    """A table kept by ``overwrite_partitions`` without the rows that stand for empty partitions."""
+    return table.where(F.col(key).isNotNull())

@@ -6,6 +6,7 @@ import tempfile
 import pandas as pd
 import pytest
 
+from stallsight.functions.columns import parse_lease_date
 from stallsight.operators import kpis as K
 from stallsight.sources import files
 
@@ -62,12 +63,13 @@ def test_write_snapshots_replaces_one_month(spark):
     assert got == [("2023-05-01", "x"), ("2023-06-01", "z")]
 
 
-def test_append_periods_aligns_by_key_first_wins(spark):
+def test_append_periods_takes_each_month_from_one_history(spark):
     cols = ", ".join(f"{c} {'bigint' if c in K.COUNT_METRICS else 'double'}" for c in K.KPI_METRICS)
     schema = f"property_code string, category string, period date, {cols}"
     one = spark.createDataFrame([("p1", "Storage", dt.date(2023, 5, 1), 1, 1, 1.0, 0, 0, 1.0, 1.0, 0.0, 0.0)], schema)
     two = spark.createDataFrame([("p1", "Storage", dt.date(2023, 5, 1), 9, 9, 9.0, 9, 9, 9.0, 9.0, 9.0, 9.0),
-                                 ("p2", "Storage", dt.date(2023, 5, 1), 2, 2, 2.0, 0, 0, 2.0, 2.0, 0.0, 0.0)], schema)
+                                 ("p2", "Storage", dt.date(2023, 6, 1), 2, 2, 2.0, 0, 0, 2.0, 2.0, 0.0, 0.0),
+                                 ("p3", "Storage", dt.date(2023, 5, 1), 3, 3, 3.0, 0, 0, 3.0, 3.0, 0.0, 0.0)], schema)
     got = {r["property_code"]: r["total_units"] for r in K.append_periods(one, two).collect()}
     assert got == {"p1": 1, "p2": 2}
 
@@ -82,3 +84,14 @@ def test_category_panel_and_fill(spark):
     got = W.category_panel(df, "Storage").first()
     assert got["total_units"] == 0 and got["occupancy_pct"] == 0.0 and got["current_price"] == 0.0
     assert W.category_panel(df, "Storage").columns == ["property_code", "period", *K.KPI_METRICS]
+
+
+def test_snapshots_keep_columns_that_start_with_an_underscore(spark, tmp_path):
+    (tmp_path / "2023 May.csv").write_text("Code,_note,_id\nA1,late,7\n")
+    row = files.read_snapshots(spark, str(tmp_path), "Code string, _note string, _id int").first()
+    assert (row["Code"], row["_note"], row["_id"], row["row_no"]) == ("A1", "late", 7, 1)
+
+
+def test_dates_and_a_following_line_end(spark):
+    rows = spark.createDataFrame([("2023-01-01",), ("2023-01-01\n",), ("1/2/2023\n",)], "t string")
+    assert [r[0] for r in rows.select(parse_lease_date(rows.t)).collect()] == [dt.date(2023, 1, 1), None, None]

@@ -76,3 +76,9 @@ def test_correlations_symmetric_and_bounded(spark, data_dir):
         assert v is None or -1.0 <= v <= 1.0
         if a == b:
             assert v in (1.0, None)
+
+
+def test_constant_group_falls_in_the_middle_bin(spark):
+    rows = spark.createDataFrame([("a", 1.53), ("a", 1.53)], "g string, v double")
+    got = {r["bin"]: r["count"] for r in ST.histogram(rows, ["g"], "v").collect()}
+    assert got == {k: 2 if k == 5 else 0 for k in range(10)}

@@ -28,8 +28,7 @@ def _split(src: str, dst: str, name: str, parts: int, reverse: bool = False) ->
 
 
 def _batch(spark, df, job, base):
-    dbl = [c for c, t in df.dtypes if t == "double"]
-    return J.rounded(job(spark, base), *dbl).toPandas(), J.rounded(df, *dbl)
+    return job(spark, base).toPandas(), df
 
 
 def test_leases_and_kpis_out_of_order_with_restart(spark, data_dir):
@@ -75,3 +74,13 @@ def test_verdicts_once_per_upload_with_repeats(spark, data_dir):
     assert_same_rows(got, J.validate_uploads(spark, src).toPandas())
     before = got.count()
     assert S.stream_upload_validation(spark, landing, work).count() == before
+
+
+def test_a_month_restated_without_rows_loses_its_old_ones(spark, tmp_path):
+    from stallsight.streaming.landing import filled, overwrite_partitions
+    schema = "unit string, period string"
+    rows = spark.createDataFrame([("u1", "2023-05"), ("u2", "2023-06")], schema)
+    overwrite_partitions(rows, str(tmp_path / "t"), ["period"], rows)
+    overwrite_partitions(rows.where("false"), str(tmp_path / "t"), ["period"], rows.where("unit = 'u1'"))
+    left = filled(spark.read.parquet(str(tmp_path / "t")), "unit").collect()
+    assert [r["unit"] for r in left] == ["u2"]
