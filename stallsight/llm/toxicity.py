@@ -130,7 +130,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, categories: dict[str, str]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, str] | None = None,
-                   max_training_rows: int = MAX_TRAINING_ROWS, threshold: float = 0.4) -> DataFrame:
+                   max_training_rows: int = MAX_TRAINING_ROWS, threshold: float = 0.45) -> DataFrame:
     """``docs`` with a probability ``p_<category>`` each, and ``toxic``: that of the last reaches ``threshold``.
 
     ``categories`` maps each category to the SQL expression that gives 1 or 0
