@@ -12,6 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every step links the larger neighbours of each node to its smallest one,
     then does the same for the smaller neighbours, until only stars are left.
     A star's centre is found by an aggregate that starts before the shuffle.
+    The links are written before the first step, which reads them several times.
     """
     def step(edges: DataFrame, larger: bool) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         return moved.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             least.select("a", F.col("least").alias("b"))).where("a <> b").distinct()
 
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
     before = None
     while True:
         edges = step(step(edges, True), False).checkpoint()
