@@ -36,7 +36,7 @@ from stallsight.llm.components import connected_components
 from stallsight.llm.word_hashes import MULTIPLIER, mix, run_hashes, text_chunks, word_hashes
 
 #: Shingles of a region that are compared in one task, from either side.
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 150_000
 #: Ratio of the largest to the smallest set of a size class; above 1 / threshold.
 CLASS_RATIO = 1.5
 #: Ids of at most so many documents are sent to all executors to pick their texts; more are joined by a shuffle.
@@ -145,6 +145,7 @@ def with_sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 def region_links(regions: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) of the sets beyond the threshold of their pivot with the other sets of the region.
 
+    Sets that earlier links of a task hold together are not compared again.
     ``regions`` has pivot, node, near (within the threshold), distance, size and shingles.
     """
     totals = regions.groupBy("pivot").agg(F.sum("size").alias("all"), F.sum(F.when(~F.col("near"), F.col("size"))).alias("far"))
@@ -164,15 +165,20 @@ def region_links(regions: DataFrame, percent: int) -> DataFrame:
         owner, held = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(codes) + 1, bool)
         other = ~asks[owner]
         codes_of_others, owner_of_others = codes[other], owner[other]
+        group = np.unique(node, return_inverse=True)[1]
         for x in np.flatnonzero(asks):
+            # The triangle inequality rules out sets whose distance to the pivot is too different.
+            allowed = ~asks & (np.abs(distance - distance[x]) <= 1 - percent / 100 + 1e-9) & (group != group[x])
+            if not allowed.any():
+                continue
             mine = codes[ends[x] - sizes[x]:ends[x]]
             held[mine] = True
             common = np.bincount(owner_of_others[held[codes_of_others]], minlength=len(sizes))
             held[mine] = False
-            # The triangle inequality rules out sets whose distance to the pivot is too different.
-            allowed = np.abs(distance - distance[x]) <= 1 - percent / 100 + 1e-9
-            linked = ~asks & allowed & (100 * common >= percent * (sizes + sizes[x] - common)) & (node != node[x])
-            links += [(int(node[x]), int(y)) for y in node[linked]]
+            linked = np.flatnonzero(allowed & (100 * common >= percent * (sizes + sizes[x] - common)))
+            joined, first = np.unique(group[linked], return_index=True)
+            links += [(int(node[x]), int(y)) for y in node[linked[first]]]
+            group[np.isin(group, joined)] = group[x]
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
