@@ -7,6 +7,7 @@ a local-mode session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -30,6 +31,11 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/stallsight/{purpose}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that every run of one job over one source shares, so that a later run resumes."""
+    return f"{shared_root(spark)}/stallsight/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through Hadoop's file system API (any scheme)."""
     jvm = spark.sparkContext._jvm

@@ -24,7 +24,7 @@ from stallsight.operators import kpis as K
 from stallsight.operators import leases as L
 from stallsight.operators import reports as R
 from stallsight.operators import uploads as U
-from stallsight.sources.storage import create_empty, run_folder
+from stallsight.sources.storage import create_empty, job_folder
 from stallsight.sources.tables import RAW_SCHEMAS
 from stallsight.streaming.landing import (LandingStore, filled, overwrite_partitions, run_available,
                                           table_stream, tagged_union)
@@ -60,7 +60,7 @@ def _valid_months(manifest: DataFrame) -> DataFrame:
 def stream_upload_validation(spark: SparkSession, base_path: str, work_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """One verdict per upload, kept as manifest rows stream in (repeats ignored)."""
-    work = work_dir or run_folder(spark, "stream_upload_validation")
+    work = work_dir or job_folder(spark, "stream_upload_validation", base_path)
     schemas = _schemas(spark, base_path, ["file_uploads"])
     store = LandingStore(spark, work, schemas)
     out = f"{work}/verdicts"
@@ -103,7 +103,7 @@ def _touched_months(store: LandingStore, parts: dict) -> DataFrame:
 def stream_report_leases(spark: SparkSession, base_path: str, work_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Lease rows kept current as manifest rows and report lines land, a month restated on re-upload."""
-    work = work_dir or run_folder(spark, "stream_report_leases")
+    work = work_dir or job_folder(spark, "stream_report_leases", base_path)
     schemas = _schemas(spark, base_path, ["file_uploads", "rent_roll_rows"])
     store = LandingStore(spark, work, schemas)
     out, quarantine = f"{work}/leases", f"{work}/quarantined_lines"
@@ -122,7 +122,7 @@ def stream_report_leases(spark: SparkSession, base_path: str, work_dir: str | No
 def stream_monthly_kpis(spark: SparkSession, base_path: str, work_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly KPIs kept current; a month touched by new input is recomputed and replaced."""
-    work = work_dir or run_folder(spark, "stream_monthly_kpis")
+    work = work_dir or job_folder(spark, "stream_monthly_kpis", base_path)
     schemas = _schemas(spark, base_path, ["file_uploads", "rent_roll_rows"])
     store = LandingStore(spark, work, schemas)
     out = f"{work}/kpis"
@@ -154,7 +154,7 @@ def stream_price_book_upserts(spark: SparkSession, base_path: str, work_dir: str
     book, all other keys are carried over unchanged.  A late-arriving older
     book therefore never displaces a newer book's value.
     """
-    work = work_dir or run_folder(spark, "stream_price_book_upserts")
+    work = work_dir or job_folder(spark, "stream_price_book_upserts", base_path)
     names = ["file_uploads", "parking_rev", "storage_rev"]
     schemas = _schemas(spark, base_path, names)
     store = LandingStore(spark, work, schemas)

@@ -17,6 +17,23 @@ def test_split_exact_size_and_partition_independent(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_split_takes_the_smallest_hashes(spark):
+    props = spark.createDataFrame([(c, f"p{i:04d}") for c, n in (("a", 1), ("b", 700)) for i in range(n)],
+                                  "category string, property_code string")
+    got = M.split_train_test(props).withColumn("h", F.xxhash64(F.lit(42), F.col("property_code"))).collect()
+    for c, n in (("a", 1), ("b", 140)):
+        ordered = sorted((r["h"], r["is_test"]) for r in got if r["category"] == c)
+        assert [t for _, t in ordered] == [True] * n + [False] * (len(ordered) - n)
+
+
+def test_residuals_carry_the_ranges_of_their_group(spark):
+    scored = spark.createDataFrame([("p1", "a", 10.0, 7.0), ("p2", "a", 4.0, 5.0), ("p3", "b", 1.0, 1.0)],
+                                   "property_code string, category string, actual double, predicted double")
+    got = sorted(map(tuple, M.residuals(scored).collect()))
+    assert got == [("p1", "a", 10.0, 7.0, 3.0, 4.0, 10.0, 5.0, 7.0), ("p2", "a", 4.0, 5.0, -1.0, 4.0, 10.0, 5.0, 7.0),
+                   ("p3", "b", 1.0, 1.0, 0.0, 1.0, 1.0, 1.0, 1.0)]
+
+
 def test_forest_learns_planted_signal_and_reloads(spark, tmp_path):
     # Made-up training rows: occupancy follows x1; x2 is noise.
     rows = [(f"p{i}", float(i % 10), float((i * 37) % 11), float(i % 10) * 10.0) for i in range(200)]

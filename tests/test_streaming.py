@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stallsight.plans import jobs as J
+from stallsight.sources.storage import job_folder, path_exists
 from stallsight.streaming import jobs as S
 
 from compare import assert_same_rows
@@ -84,3 +85,15 @@ def test_a_month_restated_without_rows_loses_its_old_ones(spark, tmp_path):
     overwrite_partitions(rows.where("false"), str(tmp_path / "t"), ["period"], rows.where("unit = 'u1'"))
     left = filled(spark.read.parquet(str(tmp_path / "t")), "unit").collect()
     assert [r["unit"] for r in left] == ["u2"]
+
+
+def test_a_second_run_with_default_folders_resumes(spark, data_dir, tmp_path):
+    table = pq.read_table(f"{data_dir}/sf0.001/file_uploads.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), tmp_path / "file_uploads-0.parquet")
+    first = [r["upload_id"] for r in S.stream_upload_validation(spark, str(tmp_path)).collect()]
+    pq.write_table(table.slice(half), tmp_path / "file_uploads-1.parquet")
+    both = [r["upload_id"] for r in S.stream_upload_validation(spark, str(tmp_path)).collect()]
+    assert sorted(first) == sorted(table["upload_id"].to_pylist()[:half])
+    assert sorted(both) == sorted(table["upload_id"].to_pylist())
+    assert path_exists(spark, f"{job_folder(spark, 'stream_upload_validation', str(tmp_path))}/verdicts/batch_id=1")
