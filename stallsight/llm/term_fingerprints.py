@@ -1,9 +1,10 @@
 """I-Match fingerprints: hashes of a document's terms within random parts of a lexicon.
 
 The lexicon holds the terms whose document frequency lies in a band: common
-enough not to be a slip, rare enough to tell documents apart.  Random subsets
-of half of it are drawn on several levels, each half as dense as the one before.
-For every subset, a document's distinct terms in it are sorted and hashed.
+enough not to be a slip, rare enough to tell documents apart.  On several
+levels its terms are dealt at random to subsets: all of them on the first
+level, and half as many on each level as on the one before.  For every subset,
+a document's distinct terms in it are sorted and hashed.
 Equal texts have equal fingerprints; the share of equal hashes tells how alike
 two texts are, from small edits (dense subsets) to large ones (sparse ones).
 
@@ -21,7 +22,7 @@ from stallsight.llm.columns import let
 
 #: Shares of all documents that a lexicon term must occur in.
 BAND = (0.001, 0.1)
-LEVELS, SUBSETS = 6, 16
+LEVELS, SUBSETS = 7, 16
 
 
 def terms(text: Column) -> Column:
@@ -42,11 +43,17 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND, text: str = "text
 
 def subset_hashes(found: Column) -> Column:
     """One hash for every subset of every level, empty for a subset without terms; ``found`` has sorted term hashes."""
+    quarters = F.sequence(F.lit(0).cast("long"), F.lit(3).cast("long"))
+    digest = lambda hs: F.when(F.size(hs) > 0, F.right(F.hex(F.xxhash64(hs)), F.lit(6))).otherwise("")
+
+    def quarter(hs: Column, shift: int, j: Column) -> Column:
+        return F.filter(hs, lambda h: F.shiftright(h, shift).bitwiseAND(F.lit(3)) == j)
+
     def level(k: int) -> Column:
-        inside = F.filter(found, lambda h: h.bitwiseAND(F.lit((2 << k) - 1)) == 0)
-        part = lambda hs, j: F.filter(hs, lambda h: F.shiftright(h, 8 + 4 * k).bitwiseAND(F.lit(SUBSETS - 1)) == j)
-        digest = lambda hs: F.when(F.size(hs) > 0, F.right(F.hex(F.xxhash64(hs)), F.lit(6))).otherwise("")
-        return let(inside, lambda hs: F.transform(F.sequence(F.lit(0).cast("long"), F.lit(SUBSETS - 1).cast("long")), lambda j: let(part(hs, j), digest)))
+        # Dealt to four parts and each again to four, which takes half the steps of sixteen at once.
+        inside = F.filter(found, lambda h: h.bitwiseAND(F.lit((1 << k) - 1)) == 0) if k else found
+        return let(inside, lambda hs: F.flatten(F.transform(quarters, lambda i: let(quarter(hs, 10 + 4 * k, i), lambda part: F.transform(
+            quarters, lambda j: let(quarter(part, 8 + 4 * k, j), digest))))))
 
     return F.flatten(F.array(*(level(k) for k in range(LEVELS))))
 
