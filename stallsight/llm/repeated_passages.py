@@ -10,7 +10,10 @@ shard, and neighbours with the same smallest hash travel together as a segment:
    transform of its segments in a wavelet matrix.  Backward search follows all
    windows at once and drops each as soon as its interval holds it alone, so
    the windows left are those whose matching statistic reaches ``length``.
-3. Words under a repeated window are removed from their documents.
+3. A smallest hash with more words than one index should hold, as at the edges
+   of a passage that many documents share, gets no index.  Its windows are
+   counted by their own hash, which spreads them over all tasks.
+4. Words under a repeated window are removed from their documents.
 
 Windows are judged on the given texts, not on what removal leaves.  Null and
 short texts have no windows and keep all words.  Documents that share a key
@@ -32,6 +35,8 @@ from stallsight.llm.word_hashes import MULTIPLIER, mix, powers, run_hashes, text
 GRAM = 8
 #: Words indexed together, and ids of documents that are sent to all executors at most.
 SHARD_WORDS, MOST_BROADCAST = 2_000_000, 1_000_000
+#: Words with one smallest hash that are indexed; if there are more, their windows are counted.
+MARK_WORDS = 200_000
 
 
 class FMIndex:
@@ -174,16 +179,46 @@ def search_shards(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return found.withColumn("windows", F.lit(1))
 
 
+def count_windows(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """What ``search_shards`` returns, from counts of the windows' hashes; no task holds all windows of a mark."""
+    kind = dict(docs.dtypes)["doc"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, done = batch["rows"].to_pylist(), 0
+            for chunk in text_chunks(batch["text"]):
+                words, counts = word_hashes(chunk)
+                hashes = run_hashes(words, length).view(np.int64)
+                for k, b in enumerate((np.cumsum(counts) - counts).tolist()):
+                    start = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in rows[done + k]])
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes[b + start]), batch["doc"].take(pa.array(np.full(len(start), done + k))),
+                                                      pa.array(start.astype(np.int32))], ["window", "doc", "start"])
+                done += len(chunk)
+
+    windows = joined_with_lists(docs, wanted, "inner").select("doc", "text", "rows").mapInArrow(cut, f"window long, doc {kind}, start int").checkpoint()
+    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    return windows.join(again, "window").select("doc", "start", F.lit(1).alias("windows"))
+
+
+def wanted_segments(contents: DataFrame, length: int) -> DataFrame:
+    """One segment of each content that may share windows with others; ``hot`` if its mark has too many words for an index."""
+    marks = contents.groupBy("mark").agg(F.count("*").alias("contents"), F.min("n").alias("least"), F.sum(F.col("one.windows") + length - 1).alias("words"))
+    marks = marks.where("contents > 1 and least = 1").select("mark", (F.col("words") > MARK_WORDS).alias("hot"))
+    return contents.join(marks, "mark").select("mark", "hot", "one.*")
+
+
 def remove_repeats(docs: DataFrame, length: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept``, the words left, joined by single spaces."""
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     rows = segments(texts, length)
     place = F.struct("doc", "start", "windows")
     contents = rows.groupBy("mark", "content").agg(F.count("*").alias("n"), F.min(place).alias("one")).checkpoint()
-    marks = contents.groupBy("mark").agg(F.count("*").alias("contents"), F.min("n").alias("least")).where("contents > 1 and least = 1")
-    wanted = contents.join(marks, "mark").select("mark", "one.*")
+    wanted = wanted_segments(contents, length).checkpoint()
+    hot = wanted.where("hot").drop("hot")
     whole = rows.join(contents.where("n > 1").select("mark", "content"), ["mark", "content"]).select("doc", "start", "windows")
-    repeats = whole.unionByName(search_shards(texts, wanted, length))
+    repeats = whole.unionByName(search_shards(texts, wanted.where("not hot").drop("hot"), length))
+    if not hot.isEmpty():
+        repeats = repeats.unionByName(count_windows(texts, hot, length))
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept:string>")
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
