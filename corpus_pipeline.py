@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stallsight.llm.bpe import encode
 from stallsight.llm.decontamination import find_contamination
-from stallsight.llm.jaccard_join import near_duplicates
+from stallsight.llm.jaccard_join import one_of_each_class
 from stallsight.llm.secret_scan import redact
 from stallsight.llm.toxicity import score_toxicity
 from stallsight.sources.storage import run_folder
@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents that five-word shingles link at 80 %, the one with the smallest id stays."""
-    return near_duplicates(docs).where("doc_id = component_id").select(docs.columns)
+    return one_of_each_class(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

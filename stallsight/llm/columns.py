@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,3 +22,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def ascii_lower(text: Column) -> Column:
     """A text with the letters A to Z made small, and no others."""
     return F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+
+
+def join_with_nulls(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A join by columns of the same names in which null equals null."""
+    other = {k: f"_other_{k}" for k in keys}
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(o)) for k, o in other.items()))
+    return left.join(right.withColumnsRenamed(other), same, how).drop(*other.values())

@@ -19,6 +19,9 @@ one set throughout, and links are only as many as hold a group together.
 Null and blank texts have an empty set and are linked with nothing.  A text of
 fewer words than a shingle is one shingle.  Sets are told apart by a 64-bit
 hash.  Columns of the documents that have an output's name are replaced.
+
+Rows with the same key and text are copies of one document.  Rows that share
+only the key, or have none, are documents of their own.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallsight.llm.columns import join_with_nulls
 from stallsight.llm.components import connected_components
 from stallsight.llm.word_hashes import MULTIPLIER, mix, run_hashes, text_chunks, word_hashes
 
@@ -91,13 +95,14 @@ def node_of(shingles: np.ndarray) -> int | None:
 
 
 def described(docs: DataFrame, length: int) -> DataFrame:
-    """(doc, size, node) of all documents."""
+    """(doc, digest, size, node, copies) of all documents, copies counted in one row."""
     @F.arrow_udf("struct<size:long,node:long>")
     def run(texts: pa.Array) -> pa.Array:
         found = [(len(s), node_of(s)) for s in shingle_sets(texts, length)]
         return pa.StructArray.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["size", "node"])
 
-    return docs.select("doc", run("text").alias("set")).select("doc", "set.size", "set.node")
+    rows = docs.select("doc", "digest", run("text").alias("set")).select("doc", "digest", "set.size", "set.node")
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def marked(docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -130,15 +135,20 @@ def meetings(marks: DataFrame) -> DataFrame:
 
 
 def with_sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``wanted``, which has a column doc, with the shingles of that document in its place."""
+    """``wanted``, which has doc, digest and copies of a document, with its shingles in their place."""
     @F.arrow_udf("array<long>")
     def sets(texts: pa.Array) -> pa.Array:
         return pa.array([s.view(np.int64) for s in shingle_sets(texts, length)], pa.list_(pa.int64()))
 
-    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct(*(c for c in wanted.columns if c != "doc"))).alias("rows")).checkpoint()
-    if lists.count() <= MOST_BROADCAST:
+    of = ["doc", "digest", "copies"]
+    lists = wanted.groupBy(*of).agg(F.collect_list(F.struct(*(c for c in wanted.columns if c not in of))).alias("rows")).checkpoint()
+    number, copies = lists.agg(F.count("*"), F.max("copies")).first()
+    if number <= MOST_BROADCAST:
         lists = F.broadcast(lists)
-    found = docs.join(lists, "doc").select("rows", sets("text").alias("shingles"))
+    found = join_with_nulls(docs, lists, ["doc", "digest"])
+    if (copies or 0) > 1:
+        found = found.dropDuplicates(["doc", "digest"])
+    found = found.select("rows", sets("text").alias("shingles"))
     return found.select(F.explode("rows").alias("row"), "shingles").select("row.*", "shingles")
 
 
@@ -185,18 +195,14 @@ def region_links(regions: DataFrame, percent: int) -> DataFrame:
     return cells.select("pivot", "i", "j", "asks", "node", "distance", "shingles").groupBy("pivot", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``n_shingles`` and ``component_id``, the smallest key that links lead to.
-
-    Two documents are linked if their sets have at least ``percent`` hundredths
-    of all their shingles in common.
-    """
+def classes(docs: DataFrame, length: int, percent: int, key: str, text: str) -> DataFrame:
+    """(_doc, _digest, copies, n_shingles, component_id, first) of all documents; ``first`` holds for one of each class."""
     if not 70 <= percent <= 100:
         raise ValueError("percent must lie between 70 and 100")
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).alias("doc"), F.xxhash64(F.col(text)).alias("digest"), F.col(text).alias("text"))
     known = described(texts, length).checkpoint()
     met = meetings(marked(texts, length, percent)).checkpoint()
-    source = known.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"))
+    source = known.where("node is not null").groupBy("node").agg(F.min(F.struct("copies", "doc", "digest")).alias("one")).select("node", "one.*")
 
     centres = met.select(F.col("pivot").alias("node")).distinct().join(source, "node").withColumnRenamed("node", "pivot")
     centres = with_sets(texts, centres, length).withColumnRenamed("shingles", "pivot_set")
@@ -212,11 +218,36 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, key: st
     links = links.unionByName(region_links(with_sets(texts, unsettled, length), percent))
 
     roots = connected_components(links)
-    placed = known.select("doc", "size", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    first = placed.where("root is not null").groupBy("root").agg(F.min("doc").alias("first"))
-    found = placed.join(first, "root", "left").select(F.col("doc").alias("_doc"), F.col("size").alias("n_shingles"), F.coalesce("first", "doc").alias("component_id"))
+    placed = known.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = F.min(F.struct(F.col("doc").isNull().alias("nameless"), "doc", "digest"))  # a document with a key, if there is one
+    leaders = placed.where("root is not null").groupBy("root").agg(least.alias("leader"))
+    leads = F.col("leader.doc").eqNullSafe(F.col("doc")) & (F.col("leader.digest") == F.col("digest"))
+    return placed.join(leaders, "root", "left").select(
+        F.col("doc").alias("_doc"), F.col("digest").alias("_digest"), "copies", F.col("size").alias("n_shingles"),
+        F.coalesce("leader.doc", "doc").alias("component_id"), (F.col("root").isNull() | leads).alias("first"))
+
+
+def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with ``n_shingles`` and ``component_id``, the smallest key that links lead to.
+
+    Two documents are linked if their sets have at least ``percent`` hundredths
+    of all their shingles in common.  The id is null if no document of a class
+    has a key.
+    """
+    found = classes(docs, length, percent, key, text).select("_doc", "_digest", "n_shingles", "component_id")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_shingles", "component_id")]
-    return docs.select(*kept, F.col(key).alias("_doc")).join(found, "_doc").select(*kept, "n_shingles", "component_id")
+    rows = docs.select(*kept, F.col(key).alias("_doc"), F.xxhash64(F.col(text)).alias("_digest"))
+    return join_with_nulls(rows, found, ["_doc", "_digest"]).select(*kept, "n_shingles", "component_id")
+
+
+def one_of_each_class(docs: DataFrame, length: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with a single row of each class of near duplicates, that with the smallest key."""
+    first = classes(docs, length, percent, key, text).where("first").select("_doc", "_digest", F.col("copies").alias("_copies")).checkpoint()
+    rows = docs.select("*", F.col(key).alias("_doc"), F.xxhash64(F.col(text)).alias("_digest"))
+    found = join_with_nulls(rows, first, ["_doc", "_digest"])
+    if not first.where("_copies > 1").isEmpty():
+        found = found.dropDuplicates(["_doc", "_digest"])
+    return found.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
