@@ -34,13 +34,20 @@ class Rule:
     group: int = 0
 
 
+#: A key with its first and last line.  Where the last line is missing, the base64 text that follows goes with the first:
+#: after headers if there are any, runs of 16 characters or more, then a shorter one that ends in = or ends its line.
+_BREAK = r"(?:[\s>\"'+]|\\[nrt])*+"
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+               rf"|(?:{_BREAK}[A-Z][A-Za-z-]+: ?[^\s\\]++)*+(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+=*+)++"
+               rf"(?:{_BREAK}[A-Za-z0-9+/]++(?:=++|(?=[\r\n\\\"']|$)))?+)?+")
+
 #: Rules in the order in which matches that start together are listed.
 RULES = (
     Rule("assign", r"""((?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]"""
                    r"""|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY]))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]{24,}", 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("code_host_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
 )
