@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallsight.llm.bpe import encode
-from stallsight.llm.decontamination import find_contamination
+from stallsight.llm.decontamination import WINDOW, find_contamination, words_of
 from stallsight.llm.jaccard_join import one_of_each_class
 from stallsight.llm.secret_scan import redact
 from stallsight.llm.toxicity import score_toxicity
@@ -32,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    """Documents with a whole window of a benchmark item go; shorter items, such as "yes", are in many clean texts."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(F.size(words_of(F.col("text"))) >= WINDOW)
     return find_contamination(docs, benchmark).where(F.size("hits") == 0).select(docs.columns)
 
 
