@@ -19,6 +19,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def row_id(key: str, text: str) -> Column:
+    """A hash that tells rows apart by key and text, never null, so that rows without a key can be joined."""
+    return F.xxhash64(F.col(key), F.col(text))
+
+
 def ascii_lower(text: Column) -> Column:
     """A text with the letters A to Z made small, and no others."""
     return F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))

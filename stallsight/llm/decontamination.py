@@ -12,8 +12,8 @@ The benchmark's windows go to all executors, in blocks of at most
 ``BLOCK_ROWS``; a larger benchmark takes more passes over the documents.
 
 A null or empty text has no words and no hits.  Benchmark rows with a null
-text match nothing; a null item id is listed as the empty string.  Documents
-that share a key share the result of all their texts.
+text match nothing; a null item id is listed as the empty string.  Every
+document has the result of its own text, also if it shares its key or has none.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallsight.llm.columns import ascii_lower, let
+from stallsight.llm.columns import ascii_lower, let, row_id
 
 WINDOW = 10
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -67,13 +67,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     """
     windows = benchmark_windows(benchmark).checkpoint()
     blocks = max(1, -(-windows.count() // BLOCK_ROWS))
-    texts = docs.select(F.col(key).alias("doc"), words_of(F.col(text)).alias("words"))
+    texts = docs.select(row_id(key, text).alias("doc"), words_of(F.col(text)).alias("words"))
     block = F.pmod(F.xxhash64("item_id", "window"), F.lit(blocks))
     found = reduce(DataFrame.unionByName, (shared_windows(texts, windows.where(block == b)) for b in range(blocks)))
     places = F.array_distinct(F.flatten(F.collect_set(F.expr("sequence(start, start + size - 1)"))))
     found = found.groupBy("doc").agg(places.alias("hits"), F.array_sort(F.collect_set("item_id")).alias("items"))
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "hits", "items")]
-    rows = docs.select(*kept, F.col(key).alias("_doc"), F.size(words_of(F.col(text))).cast("long").alias("n_words"))
+    rows = docs.select(*kept, row_id(key, text).alias("_doc"), F.size(words_of(F.col(text))).cast("long").alias("n_words"))
     found = found.withColumnRenamed("doc", "_doc")
     return rows.join(found, "_doc", "left").select(
         *kept, "n_words", F.coalesce("hits", F.array().cast("array<int>")).alias("hits"),

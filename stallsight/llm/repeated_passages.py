@@ -16,9 +16,9 @@ shard, and neighbours with the same smallest hash travel together as a segment:
 4. Words under a repeated window are removed from their documents.
 
 Windows are judged on the given texts, not on what removal leaves.  Null and
-short texts have no windows and keep all words.  Documents that share a key
-lose the words that either would lose.  Columns of the documents that have an
-output's name are replaced.
+short texts have no windows and keep all words.  Every document loses the words
+of its own text, also if it shares its key or has none.  Columns of the
+documents that have an output's name are replaced.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallsight.llm.columns import row_id
 from stallsight.llm.word_hashes import MULTIPLIER, mix, powers, run_hashes, text_chunks, word_hashes
 
 GRAM = 8
@@ -209,7 +210,7 @@ def wanted_segments(contents: DataFrame, length: int) -> DataFrame:
 
 def remove_repeats(docs: DataFrame, length: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept``, the words left, joined by single spaces."""
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    texts = docs.select(row_id(key, text).alias("doc"), F.col(text).alias("text"))
     rows = segments(texts, length)
     place = F.struct("doc", "start", "windows")
     contents = rows.groupBy("mark", "content").agg(F.count("*").alias("n"), F.min(place).alias("one")).checkpoint()
@@ -235,7 +236,7 @@ def remove_repeats(docs: DataFrame, length: int = 35, key: str = "doc_id", text:
         return pa.array(found, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
-    rows = joined_with_lists(docs.select(*kept, F.col(key).alias("doc")), repeats, "left")
+    rows = joined_with_lists(docs.select(*kept, row_id(key, text).alias("doc")), repeats, "left")
     return rows.withColumn("_cut", cut(F.col(text), F.col("rows"))).select(*kept, "_cut.*")
 
 

@@ -7,7 +7,8 @@ are answered from its postings, and only the candidates' texts are matched.
 A rule whose matches need not contain any trigram scans every text.
 
 A null text counts as empty and has no matches.  Columns of the documents that
-have an output's name are replaced.  Repeated rows each keep their result.
+have an output's name are replaced.  Every row has the result of its
+own text, also if it shares its key or has none.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallsight.llm.columns import let
+from stallsight.llm.columns import let, row_id
 
 MOST_STRINGS = 64
 
@@ -161,9 +162,9 @@ def matches(text: Column, rule: Rule, order: int) -> Column:
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with column ``secrets``: sorted spans (start, order, kind, end) of all rules' matches."""
-    known = docs.select(F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    known = docs.select(row_id(key, text).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     indexed = tuple(r for r in rules if trigram_query(r.pattern))
-    rest = docs.select(F.struct("*").alias("row"), F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rest = docs.select(F.struct("*").alias("row"), row_id(key, text).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     if indexed:
         rest = rest.join(candidates(known, indexed), "doc", "left")
     else:
