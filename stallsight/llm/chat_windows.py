@@ -43,7 +43,7 @@ def template(turn: Column) -> Column:
 
 
 def spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
-    """Windows as arrays of new turns, with the conversation's system turn if it is to be repeated."""
+    """Windows as arrays of new turns, with the system turn if it is to be repeated and the last turns before them."""
     order = W.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("tokens", estimated_tokens(F.col("text"))).withColumn("place", F.row_number().over(order))
@@ -55,8 +55,11 @@ def spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
     first, last = (F.greatest(F.lit(0), x - taken) for x in (F.col("end") - F.col("tokens"), F.col("end") - 1))
     cut = F.floor(first / step)
     is_system = F.col("system").isNotNull() & (F.col("place") == 1)
+    near = W.partitionBy("conv_id").orderBy(F.col("end") - F.col("tokens")).rangeBetween(-history, -1)
+    rows = rows.withColumn("before", F.collect_list(F.when(~is_system, F.struct("role", "text"))).over(near))
     return rows.groupBy("conv_id", cut.alias("cut"), (~is_system & (F.floor(last / step) > cut)).alias("alone")).agg(
-        F.array_sort(F.collect_list(F.struct("place", "role", "text", "tokens", "end"))).alias("turns"), F.first("system").alias("system"))
+        F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("turns"), F.first("system").alias("system"),
+        F.min_by("before", "place").alias("before"))
 
 
 def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
@@ -66,14 +69,11 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     too; ``loss`` lists (start, length), in code points, of the target texts.
     """
     order = W.partitionBy("conv_id").orderBy(F.col("turns")[0]["place"])
-    before = F.lag("turns").over(order)
-    rows = spans(turns, budget, history).select("conv_id", F.row_number().over(order).alias("window"), "turns", "system", before.alias("before"))
-    near = F.filter("before", lambda t: (F.element_at("before", -1)["end"] - t["end"] + t["tokens"] <= history)
-                    & ((t["place"] > 1) | F.col("system").isNull()))
+    rows = spans(turns, budget, history).select("conv_id", F.row_number().over(order).alias("window"), "turns", "system", "before")
     plain = lambda ts: F.transform(ts, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
     none = F.array().cast("array<struct<role:string,text:string>>")
     repeated = F.when(F.col("window") == 1, none).otherwise(F.concat(
-        F.when(F.col("system").isNotNull(), plain(F.array("system"))).otherwise(none), plain(near)))
+        F.when(F.col("system").isNotNull(), plain(F.array("system"))).otherwise(none), "before"))
     rows = rows.select("conv_id", "window", plain(F.col("turns")).alias("turns"), repeated.alias("repeated"))
     parts = rows.select("conv_id", "window", F.size("repeated").alias("n_repeated"), "turns",
                         F.array_join(F.transform("repeated", template), "").alias("head"), F.transform("turns", template).alias("parts"))
