@@ -15,6 +15,7 @@ empty string.  An input column that has the output's name is replaced.
 from __future__ import annotations
 
 import functools
+import heapq
 import json
 import os
 import re
@@ -31,9 +32,11 @@ from pyspark.sql import functions as F
 #: Unicode white space.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 NO_RANK = np.iinfo(np.int64).max
-#: Words kept per worker, and characters of text worked on at a time.
-CACHED_WORDS = 1_000_000
-CHUNK_CHARS = 4_000_000
+#: Characters of the words kept per worker, and of the texts worked on at a time.
+CACHED_CHARS = 1_500_000
+CHUNK_CHARS = 1_000_000
+#: Words of more bytes are merged one by one.
+LONG_WORD = 500
 
 
 def byte_characters() -> dict[str, int]:
@@ -49,6 +52,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def every_second(places: np.ndarray, overlaps_last: np.ndarray) -> np.ndarray:
+    """Of places that overlap the one before, as in "aaa", every second one, from the left."""
+    first = np.append(True, ~overlaps_last)[:len(places)]
+    step = np.arange(len(places))
+    return places[(step - np.maximum.accumulate(np.where(first, step, 0))) % 2 == 0]
+
+
 #: Contractions, then runs of letters, of numerals, of other signs and of white space.
 PLAIN_PATTERN = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 
@@ -72,24 +82,40 @@ def split_words(text: str) -> list[str]:
     return (PLAIN_PATTERN if odd.isdisjoint(text) else pattern).findall(text)
 
 
+def special_tokens(spec: dict) -> dict[str, int]:
+    return {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
+
+
+class Spellings:
+    """The bytes that each token stands for."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        to_byte = byte_characters()
+        ids = spec["model"]["vocab"] | special_tokens(spec)
+        spelling = [b""] * (max(ids.values()) + 1)
+        for token, i in ids.items():
+            known = all(c in to_byte for c in token)
+            spelling[i] = bytes(to_byte[c] for c in token) if known else token.encode()
+        self.bytes = np.frombuffer(b"".join(spelling), np.uint8)
+        self.length = np.array([len(s) for s in spelling], np.int64)
+        self.start = np.cumsum(self.length) - self.length
+
+    def decode(self, ids: np.ndarray) -> str:
+        lengths = self.length[ids]
+        return self.bytes[ranges(self.start[ids], lengths)].tobytes().decode("utf-8", "replace")
+
+
 class BytePairs:
-    """A vocabulary with its merge table, and the words encoded so far."""
+    """A vocabulary's merge table, and the words encoded so far."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in merges]
         to_byte = byte_characters()
-        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
-        ids = vocab | self.special
-        self.size = max(ids.values()) + 1
-        self.spelling = [b""] * self.size
-        for token, i in ids.items():
-            known = all(c in to_byte for c in token)
-            self.spelling[i] = bytes(to_byte[c] for c in token) if known else token.encode()
-        self.token_bytes = np.frombuffer(b"".join(self.spelling), np.uint8)
-        self.token_length = np.array([len(s) for s in self.spelling], np.int64)
-        self.token_start = np.cumsum(self.token_length) - self.token_length
+        self.special = special_tokens(spec)
+        self.size = max((vocab | self.special).values()) + 1
         self.of_byte = np.zeros(256, np.int64)
         for c, b in to_byte.items():
             self.of_byte[b] = vocab.get(c, 0)
@@ -98,6 +124,7 @@ class BytePairs:
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)[order]
+        self.place_of_rank = np.argsort(order)
         # All places of a pair can merge in one round only if no merge makes a pair of lower rank.
         made = {i: r for r, i in zip(order.tolist(), self.merged.tolist(), strict=True)}
         if any(made.get(k, -1) >= r for key, r in zip(self.keys.tolist(), order.tolist(), strict=True)
@@ -109,12 +136,65 @@ class BytePairs:
 
     def forget(self) -> None:
         self.index: dict[str, int] = {}
+        self.chars = 0
         self.stored = np.zeros(0, np.int32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """Token ids of one long word.
+
+        A merge only makes pairs of higher rank, so places wait under the rank
+        of their pair, and every rank comes up once.  Symbols are linked to the
+        next one and the one before; a merged place takes in the next symbol.
+        """
+        n = len(word)
+        symbols = np.append(self.of_byte[np.frombuffer(word, np.uint8)], -1)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        waiting: dict[int, list[np.ndarray]] = {}
+        due: list[int] = []
+
+        def wait(places: np.ndarray) -> None:
+            pair = symbols[places] * self.size + symbols[after[places]]
+            at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+            known = (self.keys[at] == pair) & (after[places] < n)
+            order = np.argsort(at[known], kind="stable")
+            places, at = places[known][order], at[known][order]
+            cuts = np.flatnonzero(np.diff(at)) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(at)]):
+                if a < b:
+                    rank = int(self.ranks[at[a]])
+                    if rank not in waiting:
+                        waiting[rank] = []
+                        heapq.heappush(due, rank)
+                    waiting[rank].append(places[a:b])
+
+        wait(np.arange(n))
+        while due:
+            rank = heapq.heappop(due)
+            at = self.place_of_rank[rank]
+            places = np.unique(np.concatenate(waiting.pop(rank)))
+            places = places[symbols[places] * self.size + symbols[after[places]] == self.keys[at]]
+            places = every_second(places, after[places[:-1]] == places[1:])
+            gone = after[places]
+            symbols[places], symbols[gone] = self.merged[at], -1
+            after[places] = after[gone]
+            before[after[places]] = places
+            wait(np.unique(np.concatenate([places, before[places][before[places] >= 0]])))
+        return symbols[symbols >= 0].astype(np.int32)
+
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one array, and how many each word has."""
+        long = [k for k, w in enumerate(words) if len(w) > LONG_WORD]
+        if not long:
+            return self.merge_together(words)
+        ids, lengths = self.merge_together([b"" if len(w) > LONG_WORD else w for w in words])
+        parts = np.split(ids, np.cumsum(lengths)[:-1])
+        for k in long:
+            parts[k] = self.merge_long(words[k])
+        return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
+
+    def merge_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.array([len(w) for w in words], np.int64)
         symbols = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), lengths)
@@ -131,10 +211,7 @@ class BytePairs:
                 done.append((owner[ended], symbols[ended]))
             chosen = np.flatnonzero((rank == lowest) & ~ended)
             if len(chosen):
-                # Of places that overlap, as in "aaa", every second one merges, from the left.
-                run = np.append(True, np.diff(chosen) != 1)
-                step = np.arange(len(chosen))
-                chosen = chosen[(step - np.maximum.accumulate(np.where(run, step, 0))) % 2 == 0]
+                chosen = every_second(chosen, np.diff(chosen) == 1)
                 symbols[chosen] = self.merged[at[chosen]]
             keep = ~ended
             keep[chosen + 1] = False
@@ -149,6 +226,7 @@ class BytePairs:
         if not new:
             return
         ids, lengths = self.merge([w.encode() for w in new])
+        self.chars += sum(map(len, new))
         self.index.update(zip(new, range(len(self.starts), len(self.starts) + len(new)), strict=True))
         self.starts = np.append(self.starts, len(self.stored) + np.cumsum(lengths) - lengths)
         self.lengths = np.append(self.lengths, lengths)
@@ -163,7 +241,7 @@ class BytePairs:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and how many each text has."""
-        if len(self.index) > CACHED_WORDS:
+        if self.chars > CACHED_CHARS:
             self.forget()
         if not self.index and self.special:
             names = [f"\0special{s}" for s in self.special]
@@ -179,16 +257,17 @@ class BytePairs:
         ends = np.cumsum(counts)
         return ids, before[ends] - before[ends - counts]
 
-    def decode(self, ids: np.ndarray) -> str:
-        lengths = self.token_length[ids]
-        return self.token_bytes[ranges(self.token_start[ids], lengths)].tobytes().decode("utf-8", "replace")
-
 
-@functools.lru_cache(maxsize=2)
-def load(definition: str) -> BytePairs:
+@functools.lru_cache(maxsize=1)
+def merge_table(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
+@functools.lru_cache(maxsize=1)
+def spellings(definition: str) -> Spellings:
+    return Spellings(definition)
+
+
 def chunks(texts: pa.Array) -> Iterator[list[str]]:
     """Texts in runs of about CHUNK_CHARS characters, so that memory stays bounded."""
     run, size = [], 0
@@ -214,7 +293,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str =
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = load(shared.value)
+        pairs = merge_table(shared.value)
         for batch in batches:
             found = [pairs.encode(run) for run in chunks(batch)]
             values = np.concatenate([np.zeros(0, np.int32), *(x[0] for x in found)])
@@ -234,10 +313,10 @@ def decode(tokens: DataFrame, tokenizer_path: str, ids: str = "ids", text: str =
     shared = tokens.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = load(shared.value)
+        tokens = spellings(shared.value)
         for batch in batches:
             flat, at = np.asarray(batch.values), np.asarray(batch.offsets)
-            yield pa.array([pairs.decode(flat[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.string())
+            yield pa.array([tokens.decode(flat[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.string())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return tokens.withColumn(text, F.arrow_udf(run, "string")(F.coalesce(ids, F.array().cast("array<int>"))))
