@@ -61,13 +61,13 @@ def subset_hashes(found: Column) -> Column:
 def fingerprint(docs: DataFrame, words: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """Rows (*keys, fingerprint), given the lexicon; the keys must tell the documents apart."""
     # The lexicon's size doesn't grow with the corpus, see ``lexicon``.
-    known = F.broadcast(words)
-    rows = docs.select(*keys, F.explode(terms(F.col(text))).alias("term")).join(known, "term")
-    found = rows.groupBy(*keys).agg(F.array_sort(F.collect_list(F.xxhash64("term"))).alias("found"))
-    plain = F.concat(F.lit("="), F.hex(F.xxhash64(F.coalesce(text, F.lit("")))))
-    every = docs.select(*keys, plain.alias("plain")).join(found, keys, "left")
-    return every.select(*keys, F.when(F.col("found").isNull(), F.col("plain")).otherwise(
-        F.array_join(subset_hashes(F.col("found")), ".")).alias("fingerprint"))
+    known = F.broadcast(words.select("term", F.lit(True).alias("_known")))
+    rows = docs.select(*keys, F.xxhash64(F.coalesce(text, F.lit(""))).alias("_whole"), F.posexplode_outer(terms(F.col(text))).alias("_at", "term"))
+    # A text's first term stays even if the lexicon lacks it, so that every text has a row.
+    rows = rows.join(known, "term", "left").where("_known or coalesce(_at, 0) = 0")
+    found = rows.groupBy(*keys, "_whole").agg(F.array_sort(F.collect_list(F.when(F.col("_known"), F.xxhash64("term")))).alias("_found"))
+    return found.select(*keys, F.when(F.size("_found") == 0, F.concat(F.lit("="), F.hex("_whole"))).otherwise(
+        F.array_join(subset_hashes(F.col("_found")), ".")).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NAME = ["item", "depth"]
+#: A tree, or what is left of one, of so many nodes is kept in one partition, so that its rounds exchange nothing.
+SMALL_TREE = 50_000
 
 
 def changed(tree: DataFrame, news: DataFrame, values: list[str]) -> DataFrame:
@@ -69,16 +71,19 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
     """
     kids = nodes.where("up is not null").groupBy(F.col("up").alias("item"), F.col("up_depth").alias("depth")).agg(
         F.count("*").alias("n"), F.expr("bit_xor(item)").alias("kid"), F.expr("bit_xor(depth)").alias("kid_depth"))
+    together = lambda rows, number: rows.coalesce(1) if number <= SMALL_TREE else rows
     tree = nodes.select(*NAME, "up", "up_depth", *values).join(kids, NAME, "left").fillna(0, ["n", "kid", "kid_depth"]).checkpoint()
     rounds = []
-    while not tree.isEmpty():
+    while number := tree.count():
+        tree = together(tree, number)
         leaves = tree.where("n = 0").select(*NAME, *values)
-        tree, gone = compress(rake(tree, values).checkpoint(), values)
+        tree, gone = compress(together(rake(tree, values).checkpoint(), number), values)
         tree = tree.checkpoint()
-        rounds.append((leaves, gone))
-    known = nodes.where("false").select(*NAME, *values)
-    for leaves, gone in reversed(rounds):
+        rounds.append((number, leaves, gone))
+    known = nodes.where("false").select(*NAME, *values).coalesce(1)
+    for number, leaves, gone in reversed(rounds):
         child = known.select(F.col("item").alias("kid"), F.col("depth").alias("kid_depth"), *(F.col(v).alias(f"_{v}") for v in values))
         back = gone.join(child, ["kid", "kid_depth"]).select(*NAME, *((F.col(v) + F.col(f"_{v}")).alias(v) for v in values))
-        known = known.unionByName(back).unionByName(leaves).repartition(*NAME).checkpoint()
+        known = together(known.unionByName(back).unionByName(leaves), number)
+        known = together((known if number <= SMALL_TREE else known.repartition(*NAME)).checkpoint(), number)
     return known

@@ -4,10 +4,11 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from stallsight.llm import prefix_trie as trie
-from stallsight.llm.tree_totals import subtree_totals
+from stallsight.llm import tree_totals
 
 
 def turn_by_turn(turns, conversations):
@@ -43,9 +44,11 @@ def test_nodes_and_totals(spark, monkeypatch):
     assert trie.prefix_trie(frame.where("false")).count() == 0
 
 
-def test_totals_of_a_long_chain_and_a_wide_star(spark):
+@pytest.mark.parametrize("small", [50, 10_000])
+def test_totals_of_a_long_chain_and_a_wide_star(spark, monkeypatch, small):
+    monkeypatch.setattr(tree_totals, "SMALL_TREE", small)
     # Node 0 has 300 childless children and a chain of 300 nodes below it.
     chain = [(0, 0, None, None)] + [(0, d, 0, d - 1) for d in range(1, 301)] + [(i, 1, 0, 0) for i in range(1, 301)]
     nodes = spark.createDataFrame(chain, "item long, depth long, up long, up_depth long").withColumn("n_nodes", F.lit(1).cast("long"))
-    got = {(r["item"], r["depth"]): r["n_nodes"] for r in subtree_totals(nodes, ["n_nodes"]).collect()}
+    got = {(r["item"], r["depth"]): r["n_nodes"] for r in tree_totals.subtree_totals(nodes, ["n_nodes"]).collect()}
     assert got == {(i, d): 601 if d == 0 else 301 - d if i == 0 else 1 for i, d, _, _ in chain}
