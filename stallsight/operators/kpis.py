@@ -22,31 +22,33 @@ COUNT_METRICS = ["total_units", "occupied_units", "new_leases", "ending_leases"]
 
 
 def monthly_kpis(flagged: DataFrame, properties: DataFrame,
-                 categories: list[str] = C.CATEGORIES) -> DataFrame:
+                 categories: list[str] = C.CATEGORIES, per: list[str] | None = None) -> DataFrame:
     """Nine KPIs for every printed property, every category and every month.
 
     Units are pooled over portfolios.  A property printed in a month gets a
     row for each category even without units; its counts and prices are 0.
     One ``groupBy`` computes all aggregates (partial aggregation runs before
     the shuffle); the property-by-category grid is an ``explode`` of a
-    literal list, not a join.
+    literal list, not a join.  Columns named in ``per`` keep apart what would
+    be pooled otherwise, such as the uploads of one month.
     """
-    agg = (flagged.groupBy(*KPI_KEY)
+    key = [*(per or []), *KPI_KEY]
+    agg = (flagged.groupBy(*key)
            .agg(F.count("*").alias("total_units"),
                 F.sum("occupied").cast("long").alias("occupied_units"),
                 F.sum("recent_move_in").cast("long").alias("new_leases"),
                 F.sum("moving_out").cast("long").alias("ending_leases"),
                 F.mode(C.nonzero(F.col("market_rent")), True).alias("market_price"),
                 F.avg(C.nonzero(F.col("current_rent"))).alias("current_price")))
-    grid = (properties.select("period", "property_code").distinct()
-            .select("property_code",
+    grid = (properties.select(*(per or []), "period", "property_code").distinct()
+            .select(*(per or []), "property_code",
                     F.explode(F.array(*[F.lit(c) for c in categories])).alias("category"),
                     "period"))
-    full = grid.join(agg, KPI_KEY, "left")
+    full = grid.join(agg, key, "left")
     z = {m: F.coalesce(F.col(m), F.lit(0).cast("long")) for m in COUNT_METRICS}
     z.update({m: F.coalesce(F.col(m), F.lit(0.0)) for m in ("market_price", "current_price")})
     return full.select(
-        *KPI_KEY, z["total_units"].alias("total_units"), z["occupied_units"].alias("occupied_units"),
+        *key, z["total_units"].alias("total_units"), z["occupied_units"].alias("occupied_units"),
         C.pct(z["occupied_units"], z["total_units"]).alias("occupancy_pct"),
         z["new_leases"].alias("new_leases"), z["ending_leases"].alias("ending_leases"),
         z["market_price"].alias("market_price"), z["current_price"].alias("current_price"),

@@ -12,7 +12,7 @@ from stallsight.sources.tables import TABLE_NAMES
 
 def duckdb_rows(base_path: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "pending_uploads", "pending_rows"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_path}/{name}.parquet')")
     return con.execute(sql).df()
 
