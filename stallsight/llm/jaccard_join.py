@@ -13,6 +13,10 @@ A document is the set of its word shingles.  Regions form around pivots:
    enough to their own for the triangle inequality to allow a link.  Large
    regions are cut into blocks that are compared pair by pair.
 
+Both steps first compare sketches, of a bit or two per shingle, which never
+show more differences than two sets have.  Shingles are only sent for sets
+whose sketches leave a link possible.
+
 No similar pair is missed and none is assumed.  Groups of equal sets count as
 one set throughout, and links are only as many as hold a group together.
 
@@ -39,11 +43,11 @@ from stallsight.llm.columns import join_with_nulls
 from stallsight.llm.components import connected_components
 from stallsight.llm.word_hashes import MULTIPLIER, mix, run_hashes, text_chunks, word_hashes
 
-#: Shingles of a region that are compared in one task, from either side.
-BLOCK_SHINGLES = 150_000
+#: Shingles of a region that are compared in one task, from either side; and those of sets compared by sketch.
+BLOCK_SHINGLES, SKETCHED_SHINGLES = 150_000, 3_000_000
 #: Ratio of the largest to the smallest set of a size class; above 1 / threshold.
 CLASS_RATIO = 1.5
-#: Ids of at most so many documents are sent to all executors to pick their texts; more are joined by a shuffle.
+#: At most so many rows of about 60 bytes are sent to all executors to pick their texts; more are joined by a shuffle.
 MOST_BROADCAST = 1_000_000
 
 
@@ -84,7 +88,8 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         if len(first) <= most:
             # Too few parts have shingles to be sure of one without a difference: by the smallest shingles then.
             found.append(mix(shingles[:size - -(-size * percent // 100) + 1] ^ np.uint64(k + 1)))
-    return np.concatenate(found).view(np.int64)
+    # 48 bits are enough, as chance meetings are measured like all others, and they take less room in the shuffle.
+    return (np.concatenate(found) >> np.uint64(16)).view(np.int64)
 
 
 def node_of(shingles: np.ndarray) -> int | None:
@@ -94,15 +99,40 @@ def node_of(shingles: np.ndarray) -> int | None:
     return int(mix(np.add.reduce(mix(shingles), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def sketch_of(shingles: np.ndarray) -> bytes:
+    """For each of as many buckets as the set has shingles or more, whether an odd number of shingles falls into it."""
+    buckets = 1 << max(6, (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def folded(sketches: np.ndarray, words: int) -> np.ndarray:
+    """Sketches (last axis: 64-bit words) as they would be with fewer buckets."""
+    while sketches.shape[-1] > words:
+        half = sketches.shape[-1] // 2
+        sketches = sketches[..., :half] ^ sketches[..., half:]
+    return sketches
+
+
+def least_distance(size: int, sketch: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Lower bounds of the Jaccard distance of a set to other sets, whose sketches have one length."""
+    words = min(len(sketch), sketches.shape[-1])
+    odd = np.bitwise_count(folded(sketches, words) ^ folded(sketch, words)).sum(axis=-1, dtype=np.int64)
+    differences = np.maximum(odd, np.abs(sizes - size))
+    return 2 * differences / (sizes + size + differences)
+
+
 def described(docs: DataFrame, length: int) -> DataFrame:
-    """(doc, digest, size, node, copies) of all documents, copies counted in one row."""
-    @F.arrow_udf("struct<size:long,node:long>")
+    """(doc, digest, size, node, sketch, copies) of all documents, copies counted in one row."""
+    @F.arrow_udf("struct<size:long,node:long,sketch:binary>")
     def run(texts: pa.Array) -> pa.Array:
-        found = [(len(s), node_of(s)) for s in shingle_sets(texts, length)]
-        return pa.StructArray.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["size", "node"])
+        found = [(len(s), node_of(s), sketch_of(s) if len(s) else None) for s in shingle_sets(texts, length)]
+        size, node, sketch = zip(*found, strict=True) if found else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(sketch, pa.binary())],
+                                          ["size", "node", "sketch"])
 
-    rows = docs.select("doc", "digest", run("text").alias("set")).select("doc", "digest", "set.size", "set.node")
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    rows = docs.select("doc", "digest", run("text").alias("set")).select("doc", "digest", "set.*")
+    return rows.groupBy("doc", "digest").agg(*(F.first(c).alias(c) for c in ("size", "node", "sketch")), F.count("*").alias("copies"))
 
 
 def marked(docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -142,8 +172,8 @@ def with_sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
     of = ["doc", "digest", "copies"]
     lists = wanted.groupBy(*of).agg(F.collect_list(F.struct(*(c for c in wanted.columns if c not in of))).alias("rows")).checkpoint()
-    number, copies = lists.agg(F.count("*"), F.max("copies")).first()
-    if number <= MOST_BROADCAST:
+    number, copies = lists.agg(F.sum(F.size("rows")), F.max("copies")).first()
+    if (number or 0) <= MOST_BROADCAST:
         lists = F.broadcast(lists)
     found = join_with_nulls(docs, lists, ["doc", "digest"])
     if (copies or 0) > 1:
@@ -152,22 +182,60 @@ def with_sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return found.select(F.explode("rows").alias("row"), "shingles").select("row.*", "shingles")
 
 
-def region_links(regions: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) of the sets beyond the threshold of their pivot with the other sets of the region.
+def cells(regions: DataFrame, block: int) -> DataFrame:
+    """Rows of the regions that have sets beyond the threshold, dealt to blocks (pivot, i, j).
 
-    Sets that earlier links of a task hold together are not compared again.
-    ``regions`` has pivot, node, near (within the threshold), distance, size and shingles.
+    In a block, the rows that ask are compared with the others.  Every set
+    beyond the threshold asks all sets of its region in one block or another.
     """
     totals = regions.groupBy("pivot").agg(F.sum("size").alias("all"), F.sum(F.when(~F.col("near"), F.col("size"))).alias("far"))
-    blocks = lambda c: F.ceil(F.col(c) / BLOCK_SHINGLES).cast("int")
+    blocks = lambda c: F.ceil(F.col(c) / block).cast("int")
     rows = regions.join(totals.where("far > 0").select("pivot", blocks("far").alias("far_blocks"), blocks("all").alias("all_blocks")), "pivot")
     own = lambda c: F.pmod(F.xxhash64("node"), F.col(c)).cast("int")
     each = lambda c: F.explode(F.sequence(F.lit(0), F.col(c) - 1))
-    cells = rows.where(~F.col("near")).select("*", F.lit(True).alias("asks"), own("far_blocks").alias("i"), each("all_blocks").alias("j")).unionByName(
-        rows.select("*", F.lit(False).alias("asks"), each("far_blocks").alias("i"), own("all_blocks").alias("j")))
+    return rows.where(~F.col("near")).select("*", F.lit(True).alias("asks"), own("far_blocks").alias("i"), each("all_blocks").alias("j")).unionByName(
+        rows.select("*", F.lit(False).alias("asks"), each("far_blocks").alias("i"), own("all_blocks").alias("j"))).drop("far_blocks", "all_blocks")
+
+
+def allowed_by_pivot(low: np.ndarray, high: np.ndarray, x: int, percent: int) -> np.ndarray:
+    """Sets that the triangle inequality lets be similar to set ``x``; distances to the pivot lie between low and high."""
+    most = 1 - percent / 100 + 1e-9
+    return (low - high[x] <= most) & (low[x] - high <= most)
+
 
+def linkable(regions: DataFrame, percent: int) -> DataFrame:
+    """(pivot, node) of the sets that may have a link besides that with their pivot, going by sketches.
+
+    ``regions`` has pivot, node, near (within the threshold), low and high (bounds of the distance), size and sketch.
+    """
     def compare(table: pa.Table) -> pa.Table:
-        asks, node, distance = (np.asarray(table[c]) for c in ("asks", "node", "distance"))
+        asks, node, low, high, size = (np.asarray(table[c]) for c in ("asks", "node", "low", "high", "size"))
+        sketches = [np.frombuffer(b.as_py(), np.uint64) for b in table["sketch"]]
+        lengths, kept = np.array([len(b) for b in sketches]), np.zeros(len(node), bool)
+        alike = {n: np.flatnonzero(~asks & (lengths == n)) for n in np.unique(lengths).tolist()}
+        stacks = {n: np.stack([sketches[k] for k in rows]) for n, rows in alike.items() if len(rows)}
+        for x in np.flatnonzero(asks):
+            allowed = allowed_by_pivot(low, high, x, percent) & (node != node[x])
+            for n, stack in stacks.items():
+                rows = alike[n]
+                near = least_distance(size[x], sketches[x], size[rows], stack) <= 1 - percent / 100 + 1e-9
+                found = rows[near & allowed[rows]]
+                kept[found] = True
+                kept[x] |= len(found) > 0
+        return pa.table({"pivot": table["pivot"].filter(pa.array(kept)), "node": pa.array(node[kept])})
+
+    rows = cells(regions, SKETCHED_SHINGLES).select("pivot", "i", "j", "asks", "node", "low", "high", "size", "sketch")
+    return rows.groupBy("pivot", "i", "j").applyInArrow(compare, "pivot long, node long").distinct()
+
+
+def region_links(regions: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of the sets beyond the threshold of their pivot with the other sets of the region.
+
+    Sets that earlier links of a task hold together are not compared again.
+    ``regions`` has pivot, node, near, low, high, size and shingles.
+    """
+    def compare(table: pa.Table) -> pa.Table:
+        asks, node, low, high = (np.asarray(table[c]) for c in ("asks", "node", "low", "high"))
         sets = table["shingles"].combine_chunks()
         flat, sizes = np.asarray(sets.flatten()), np.asarray(sets.value_lengths(), np.int64)
         codes = np.unique(flat, return_inverse=True)[1]
@@ -177,8 +245,7 @@ def region_links(regions: DataFrame, percent: int) -> DataFrame:
         codes_of_others, owner_of_others = codes[other], owner[other]
         group = np.unique(node, return_inverse=True)[1]
         for x in np.flatnonzero(asks):
-            # The triangle inequality rules out sets whose distance to the pivot is too different.
-            allowed = ~asks & (np.abs(distance - distance[x]) <= 1 - percent / 100 + 1e-9) & (group != group[x])
+            allowed = ~asks & allowed_by_pivot(low, high, x, percent) & (group != group[x])
             if not allowed.any():
                 continue
             mine = codes[ends[x] - sizes[x]:ends[x]]
@@ -192,7 +259,33 @@ def region_links(regions: DataFrame, percent: int) -> DataFrame:
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return cells.select("pivot", "i", "j", "asks", "node", "distance", "shingles").groupBy("pivot", "i", "j").applyInArrow(compare, "a long, b long")
+    rows = cells(regions, BLOCK_SHINGLES).select("pivot", "i", "j", "asks", "node", "low", "high", "shingles")
+    return rows.groupBy("pivot", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def distances(met: DataFrame, sets: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """``met`` (pivot, node) with size and sketch of the node, and near, low and high of its distance to the pivot."""
+    @F.arrow_udf("double")
+    def least(size: pa.Array, sketch: pa.Array, pivot_size: pa.Array, pivot_sketch: pa.Array) -> pa.Array:
+        words = lambda b: np.frombuffer(b.as_py(), np.uint64)
+        rows = zip(np.asarray(size), sketch, np.asarray(pivot_size), pivot_sketch, strict=True)
+        return pa.array([float(least_distance(a, words(s), b, words(t))) for a, s, b, t in rows], pa.float64())
+
+    pivots = sets.select(F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), F.col("sketch").alias("pivot_sketch"))
+    guessed = met.join(sets.select("node", "size", "sketch"), "node").join(pivots, "pivot").select(
+        "pivot", "node", "size", "sketch", least("size", "sketch", "pivot_size", "pivot_sketch").alias("low")).checkpoint()
+    possible = guessed.where(F.col("low") <= 1 - percent / 100 + 1e-9).select("pivot", "node")
+    source = sets.select("node", "copies", "doc", "digest")
+    centres = with_sets(texts, possible.select(F.col("pivot").alias("node")).distinct().join(source, "node"), length)
+    centres = centres.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_set"))
+    common = F.size(F.array_intersect("shingles", "pivot_set"))
+    union = F.size("shingles") + F.size("pivot_set") - common
+    measured = with_sets(texts, possible.join(source, "node"), length).join(centres, "pivot").select(
+        "pivot", "node", common.alias("common"), union.alias("union")).select(
+        "pivot", "node", (F.col("common") * 100 >= percent * F.col("union")).alias("near"), (1 - F.col("common") / F.col("union")).alias("distance"))
+    return guessed.join(measured, ["pivot", "node"], "left").select(
+        "pivot", "node", "size", "sketch", F.coalesce("near", F.lit(False)).alias("near"),
+        F.coalesce("distance", "low").alias("low"), F.coalesce("distance", F.lit(1.0)).alias("high"))
 
 
 def classes(docs: DataFrame, length: int, percent: int, key: str, text: str) -> DataFrame:
@@ -202,20 +295,13 @@ def classes(docs: DataFrame, length: int, percent: int, key: str, text: str) ->
     texts = docs.select(F.col(key).alias("doc"), F.xxhash64(F.col(text)).alias("digest"), F.col(text).alias("text"))
     known = described(texts, length).checkpoint()
     met = meetings(marked(texts, length, percent)).checkpoint()
-    source = known.where("node is not null").groupBy("node").agg(F.min(F.struct("copies", "doc", "digest")).alias("one")).select("node", "one.*")
-
-    centres = met.select(F.col("pivot").alias("node")).distinct().join(source, "node").withColumnRenamed("node", "pivot")
-    centres = with_sets(texts, centres, length).withColumnRenamed("shingles", "pivot_set")
-    size, common = F.size("shingles"), F.size(F.array_intersect("shingles", "pivot_set"))
-    union = size + F.size("pivot_set") - common
-    measured = with_sets(texts, met.join(source, "node"), length).join(centres, "pivot").select(
-        "pivot", "node", size.alias("size"), common.alias("common"), union.alias("union")).select(
-        "pivot", "node", "size", (F.col("common") * 100 >= percent * F.col("union")).alias("near"),
-        (1 - F.col("common") / F.col("union")).alias("distance")).checkpoint()
-    links = measured.where("near").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    open_regions = measured.where("not near").select("pivot").distinct()
-    unsettled = measured.join(open_regions, "pivot").join(source, "node")
-    links = links.unionByName(region_links(with_sets(texts, unsettled, length), percent))
+    one = F.min_by(F.struct("copies", "doc", "digest", "size", "sketch"), F.struct("copies", "doc", "digest"))
+    sets = known.where("node is not null").groupBy("node").agg(one.alias("one")).select("node", "one.*")
+
+    regions = distances(met, sets, texts, length, percent).checkpoint()
+    links = regions.where("near").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    wanted = linkable(regions, percent).join(regions.drop("sketch"), ["pivot", "node"]).join(sets.select("node", "copies", "doc", "digest"), "node")
+    links = links.unionByName(region_links(with_sets(texts, wanted, length), percent))
 
     roots = connected_components(links)
     placed = known.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
