@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallsight.operators import forecasts
 from stallsight.operators import histories as H
 from stallsight.operators import repeats
 from stallsight.operators import response
@@ -50,6 +51,11 @@ def demand_aware_prices(spark: SparkSession, base_path: str, lower_factor: float
     return response.demand_aware_prices(prices, p.kpis_at(month), response.price_response(p.kpis))
 
 
+def forecast_backtest(spark: SparkSession, base_path: str) -> DataFrame:
+    """Error of next-month occupancy forecasts in past months, per category and month."""
+    return forecasts.forecast_backtest(Portfolio(spark, base_path).kpis)
+
+
 def kpi_restatement_log(spark: SparkSession, base_path: str) -> DataFrame:
     """KPI values that changed when a month was uploaded again."""
     p = Portfolio(spark, base_path)

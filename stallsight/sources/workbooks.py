@@ -1,11 +1,12 @@
 """Bulk decoding of uploaded ``.xlsx`` workbooks into sheet cells.
 
 Workbooks arrive as binary files.  Spark's ``binaryFile`` source lists and
-reads them, and ``mapInPandas`` decodes them on the executors, so thousands
+reads them, and ``mapInArrow`` decodes them on the executors, so thousands
 of uploads decode in parallel (one file cannot be split, so parallelism is
 per file).  An ``.xlsx`` file is a zip of XML parts; the decoder reads the
 sheet list, shared strings, inline strings and cached cell values, which is
-all a rent roll or price book needs.  Formulas are not evaluated.
+all a rent roll or price book needs.  Formulas are not evaluated.  Numbers
+formatted as dates are given as dates.
 """
 
 from __future__ import annotations
@@ -13,17 +14,22 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-import zlib
+from collections.abc import Iterator
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-CELL_SCHEMA = "source_file string, sheet string, row_no int, cells array<string>"
+CELL_SCHEMA = "source_file string, sheet_no int, sheet string, row_no int, cells array<string>, numbers array<double>"
+#: Rows that a decoder hands to Spark at a time.
+PIECE = 10_000
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_NAMES = ["source_file", "sheet_no", "sheet", "row_no", "cells", "numbers"]
+_TYPES = [pa.int32(), pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.float64())]
 _REF = re.compile(r"^([A-Z]+)(\d+)$")
 
 
@@ -38,57 +44,90 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
-def decode_xlsx(content: bytes) -> list[tuple[str, int, list]]:
-    """``(sheet, row_no, cells)`` for every non-empty row of every sheet, rows numbered from 0."""
-    out = []
+def _date_styles(z: zipfile.ZipFile) -> set[str]:
+    """Numbers of the cell styles that show a number as a date or time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ElementTree.fromstring(z.read("xl/styles.xml"))
+    # Built-in formats 14 to 22 and 45 to 47 are dates and times; own formats are if letters of dates are left without quoted text.
+    dates = {*map(str, (*range(14, 23), *range(45, 48)))}
+    for f in root.findall("m:numFmts/m:numFmt", _NS):
+        if re.search("[ymdhs]", re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", f.get("formatCode") or "").lower()):
+            dates.add(f.get("numFmtId"))
+    return {str(k) for k, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)) if xf.get("numFmtId") in dates}
+
+
+def _date_text(serial: float) -> str:
+    """A day number of the 1900 date system as text; a whole day has no time."""
+    at = datetime(1899, 12, 30) + timedelta(seconds=round(serial * 86400))
+    return at.strftime("%Y-%m-%d" if serial == int(serial) else "%Y-%m-%d %H:%M:%S")
+
+
+def decode_xlsx(content: bytes) -> Iterator[tuple[int, str, int, list, list]]:
+    """``(sheet_no, sheet, row_no, cells, numbers)`` for every non-empty row of every sheet, counted from 0.
+
+    ``cells`` holds every cell as text, ``numbers`` the value of cells that are numbers and no dates.
+    """
+    row_tag = f"{{{_NS['m']}}}row"
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        names = set(z.namelist())
-        shared = []
+        names, date_styles, shared = set(z.namelist()), _date_styles(z), []
         if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
+            shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
         rels = {}
         if "xl/_rels/workbook.xml.rels" in names:
             for rel in ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall("p:Relationship", _NS):
                 target = rel.get("Target").lstrip("/")
                 rels[rel.get("Id")] = target if target.startswith("xl/") else f"xl/{target}"
+
+        def value(c: ElementTree.Element) -> tuple[str | None, float | None]:
+            kind, v = c.get("t"), c.find("m:v", _NS)
+            if kind == "inlineStr":
+                text = c.find("m:is", _NS)
+                return (None if text is None else _text(text)), None
+            if v is None or v.text is None:
+                return None, None
+            if kind == "s":
+                return shared[int(v.text)], None
+            if kind in (None, "n"):
+                number = float(v.text)
+                return (_date_text(number), None) if c.get("s") in date_styles else (v.text, number)
+            return v.text, None
+
         book = ElementTree.fromstring(z.read("xl/workbook.xml"))
-        for sheet in book.findall("m:sheets/m:sheet", _NS):
+        for sheet_no, sheet in enumerate(book.findall("m:sheets/m:sheet", _NS)):
             part = rels.get(sheet.get(f"{{{_NS['r']}}}id"))
             if part not in names:
                 continue
-            data = ElementTree.fromstring(z.read(part))
-            for row in data.findall("m:sheetData/m:row", _NS):
-                cells: dict[int, str | None] = {}
-                for pos, c in enumerate(row.findall("m:c", _NS)):
-                    ref = _REF.match(c.get("r") or "")
-                    col = _column_index(ref.group(1)) if ref else pos
-                    kind = c.get("t")
-                    v = c.find("m:v", _NS)
-                    if kind == "s" and v is not None:
-                        cells[col] = shared[int(v.text)]
-                    elif kind == "inlineStr":
-                        isn = c.find("m:is", _NS)
-                        cells[col] = _text(isn) if isn is not None else None
-                    else:
-                        cells[col] = v.text if v is not None else None
-                if cells:
-                    width = max(cells) + 1
-                    out.append((sheet.get("name"), int(row.get("r", len(out) + 1)) - 1,
-                                [cells.get(i) for i in range(width)]))
-    return out
+            row_no = -1
+            with z.open(part) as stream:
+                for _, row in ElementTree.iterparse(stream):
+                    if row.tag != row_tag:
+                        continue
+                    row_no = int(row.get("r", row_no + 2)) - 1
+                    cells, at = {}, -1
+                    for c in row.findall("m:c", _NS):
+                        ref = _REF.match(c.get("r") or "")
+                        at = _column_index(ref.group(1)) if ref else at + 1
+                        cells[at] = value(c)
+                    if cells:
+                        both = [cells.get(i, (None, None)) for i in range(max(cells) + 1)]
+                        yield sheet_no, sheet.get("name"), row_no, [t for t, _ in both], [n for _, n in both]
+                    row.clear()
 
 
 def _decode_batches(batches):
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
+    """One file at a time; a file counts as damaged as a whole, whatever its decoding stops at."""
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"], strict=True):
             try:
-                decoded = decode_xlsx(bytes(content))
-            except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ElementTree.ParseError):
-                decoded = [(None, -1, None)]
-            rows.extend((path, s, r, c) for s, r, c in decoded)
-        yield pd.DataFrame(rows, columns=["source_file", "sheet", "row_no", "cells"])
+                rows = list(decode_xlsx(content.as_py()))
+            except Exception:  # a damaged file can fail in any part of the decoder
+                rows = [(None, None, -1, None, None)]
+            for k in range(0, len(rows), PIECE):
+                columns = list(zip(*rows[k:k + PIECE], strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path.as_py()] * len(columns[0]), pa.string()),
+                     *(pa.array(c, t) for c, t in zip(columns, _TYPES, strict=True))], names=_NAMES)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -97,7 +136,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     A file that is not a readable workbook yields one row with a null sheet,
     so a bad upload is reported rather than stopping the batch.
     """
-    return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
+    return files.select("path", "content").mapInArrow(_decode_batches, CELL_SCHEMA)
 
 
 def read_workbooks(spark: SparkSession, path_glob: str) -> DataFrame:
