@@ -44,8 +44,10 @@ CLOSED_BY_SIBLING = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "option": {
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|template|noscript|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>"""
     r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>", re.S | re.I)
+#: A comment or an element with its content that doesn't end.
+OPEN_ENDED = re.compile(r"<!--(?!.*-->\Z)|<(script|style|title|template|noscript|textarea|svg|iframe)\b(?!.*</\1\s*>\Z)", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -72,11 +74,15 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             if stack[i][0] in shields:
                 return
 
-    for m in MARKUP.finditer(page):
+    # Nothing after the last ">" can be a tag; looking there from every "<" would take time in the square of the length.
+    end = page.rfind(">") + 1
+    for m in MARKUP.finditer(page, 0, end):
         if m.start() > at:
             parts.append(page[at:m.start()])
             linked += (m.start() - at) * (links > 0)
         at = m.end()
+        if at == end and OPEN_ENDED.match(m[0]):
+            at = len(page)
         tag = (m[3] or m[6] or "").lower()
         ends = bool(m[2] or m[5])
         if tag == "a":
@@ -95,7 +101,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             if tag != "hr":
                 words = " ".join(x for g in NAMES.findall(m[4] or m[7] or "") for x in g)
                 stack.append((tag, (f"<{tag}>", *re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", words).lower()))))
-    parts.append(page[at:])
+    parts.append(page[at:].partition("<!--")[0])
     end_block()
     return found
 

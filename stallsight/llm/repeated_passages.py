@@ -236,8 +236,9 @@ def remove_repeats(docs: DataFrame, length: int = 35, key: str = "doc_id", text:
         return pa.array(found, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
-    rows = joined_with_lists(docs.select(*kept, row_id(key, text).alias("doc")), repeats, "left")
-    return rows.withColumn("_cut", cut(F.col(text), F.col("rows"))).select(*kept, "_cut.*")
+    # The documents' own columns travel as one, so that none can clash with those added here.
+    rows = joined_with_lists(docs.select(F.struct(*kept).alias("_row"), row_id(key, text).alias("doc")), repeats, "left")
+    return rows.select("_row", cut(F.col(f"_row.`{text}`"), F.col("rows")).alias("_cut")).select("_row.*", "_cut.*")
 
 
 def passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
