@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 160, 32, 24
 INPUTS = PATH_SIZE + WORD_SIZE + 4
-FIT_STEPS, FIT_PAGES = 200, 32
+FIT_STEPS, FIT_PAGES = 400, 32
 #: Blocks that are labelled together, and pages read at a time.
 PADDED_BLOCKS, PAGES_AT_ONCE = 60_000, 500
 
@@ -226,12 +226,20 @@ MADE_UP_WORDS = ["".join(random.Random(k).choices("an en or ti sh he qu ou la de
 
 
 def outline(rng: random.Random) -> tuple[list[tuple[tuple[str, ...], str, float]], list[int]]:
-    """Blocks of a made-up page and whether each belongs to the main text."""
+    """Blocks of a made-up page and whether each belongs to the main text.
+
+    Some pages have class words that say nothing, and some are laid out as a table.
+    """
     pick, upto = rng.choice, rng.randint
     lexicon = MADE_UP_WORDS
     words = lambda n: " ".join(rng.choices(lexicon, k=n))
     names = lambda path: tuple(n for step in path.split() for n in (f"<{step.split('.')[0]}>", *step.split(".")[1:]))
     top, main = ("<html>", "<body>"), names(pick(MAIN_PATHS))
+    nameless, table = rng.random() < 0.2, rng.random() < 0.15
+    if nameless:
+        main = tuple(n for _ in range(upto(0, 3)) for n in ("<div>", *rng.sample(lexicon, upto(0, 2))))
+    if table:
+        top, main = (*top, "<table>", "<tr>", "<td>"), ()
     found: list[tuple[tuple[str, ...], str, float]] = []
     labels: list[int] = []
 
@@ -240,11 +248,13 @@ def outline(rng: random.Random) -> tuple[list[tuple[tuple[str, ...], str, float]
         tag = pick(tags)
         plain = tag in ("nav", "header", "footer", "aside", "form") and rng.random() < 0.6
         path = (*within, f"<{tag}>", *([] if plain else {pick(classes) for _ in range(upto(1, 2))}))
+        if (nameless or table) and kind in ("menu", "footer"):  # told by their links, words and place alone
+            path = within if table else (*within, "<div>", *rng.sample(lexicon, upto(0, 2)))
         inner = pick([("<ul>", "<li>"), ("<p>",), ("<div>",), (), ("<div>", "<p>"), ("<h3>",), ("<ol>", "<li>", "<p>"), ("<button>",)])
-        link = float(rng.random() < (0.9 if kind == "menu" else 0.3))
+        link = float(rng.random() < (0.9 if kind == "menu" else 0.3) or (kind == "menu" and (nameless or table)))
         for _ in range(upto(1, 7 if kind in ("menu", "comments", "sidebar") else 2)):
             text = words(upto(1, 3) if link else upto(2, 59))
-            found.append(((*path, *inner), f"{pick(phrases)} {text}" if rng.random() < 0.5 else text, link))
+            found.append(((*path, *inner), f"{pick(phrases)} {text}" if rng.random() < 0.5 or path == within else text, link))
             labels.append(0)
 
     for kind in ("header", "menu", "notice", "advert"):
@@ -253,7 +263,7 @@ def outline(rng: random.Random) -> tuple[list[tuple[tuple[str, ...], str, float]
     for k in range(upto(1, 13)):
         tag = pick(["<h1>", "<h1>", "<p>"]) if not k else pick(["<p>"] * 8 + ["<h2>", "<h3>", "<li>", "<blockquote>", "<pre>", "<td>"])
         tail = {"<li>": ("<ul>", tag), "<td>": ("<table>", "<tr>", tag)}.get(tag, (tag,))
-        size = upto(1, 11 if tag in ("<h1>", "<h2>", "<h3>") else 119)
+        size = upto(1, 11 if tag in ("<h1>", "<h2>", "<h3>") else pick([4, 119, 119, 119]))
         found.append(((*top, *main, *tail), words(size), float(rng.random() < 0.05)))
         labels.append(1)
         if rng.random() < 0.08:
