@@ -40,13 +40,11 @@ def _tagged_lines(rent_roll_rows: DataFrame, current: DataFrame, block_rows: int
     code = F.col("code")
     is_marker = code.isNull() | code.isin(C.MARKER_CODES)
     line_kind = F.when(is_marker, "marker").when(all_null, "header").otherwise("line")
-    return (rent_roll_rows
-            .join(current, "upload_id", "inner")
-            .select("upload_id", "row_no", "portfolio", "period", "code", "description",
-                    "market_rent", "current_rent", "lease_from", "lease_to",
-                    line_kind.alias("line_kind"),
-                    (F.col("row_no") / F.lit(block_rows)).cast("long").alias("block"),
-                    F.when(line_kind == "header", C.property_code_of_header(code)).alias("header_code")))
+    reduced = rent_roll_rows.select(
+        "upload_id", "row_no", "code", "description", "market_rent", "current_rent", "lease_from", "lease_to",
+        line_kind.alias("line_kind"), (F.col("row_no") / F.lit(block_rows)).cast("long").alias("block"),
+        F.when(line_kind == "header", C.property_code_of_header(code)).alias("header_code"))
+    return reduced.join(current.select("upload_id", "portfolio", "period"), "upload_id")
 
 
 def header_lines(rent_roll_rows: DataFrame, current: DataFrame,

@@ -9,6 +9,7 @@ defined; the rest of the plan is lazy.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
@@ -483,7 +484,7 @@ class OccupancyModels:
 
     def __init__(self, portfolio: Portfolio, period=None, history_only: bool = False):
         self.p = portfolio
-        self.period = period or self.p.latest.first()["period"]
+        self.period = date.fromisoformat(str(period)) if period else self.p.latest.first()["period"]
         self.history_only = history_only
 
     @cached_property
@@ -496,9 +497,9 @@ class OccupancyModels:
 
     @cached_property
     def features(self) -> dict:
-        return {c: self._features(c) for c in C.CATEGORIES}
+        return {c: self.features_of(c) for c in C.CATEGORIES}
 
-    def _features(self, category):
+    def features_of(self, category: str) -> M.FeatureSet:
         fs = M.build_features(self.kpis, self.comps, category, self.period, self.history_only)
         fs.rows = durable(fs.rows)
         return fs
@@ -561,10 +562,10 @@ class OccupancyModels:
         return out
 
 
-def occupancy_features(spark: SparkSession, base_path: str, history_only: bool = False) -> DataFrame:
-    """Label and feature values per property for each category at the latest month."""
-    models = OccupancyModels(Portfolio(spark, base_path), history_only=history_only)
-    parts = [M.features_long(fs) for fs in models.features.values()]
+def occupancy_features(spark: SparkSession, base_path: str, history_only: bool = False, category: str | None = None, period=None) -> DataFrame:
+    """Label and feature values per property for one category, by default each, at ``period``, by default the latest month."""
+    models = OccupancyModels(Portfolio(spark, base_path), period, history_only)
+    parts = [M.features_long(models.features_of(c)) for c in ([category] if category else C.CATEGORIES)]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -604,9 +605,9 @@ def occupancy_test_predictions(spark: SparkSession, base_path: str) -> DataFrame
     return OccupancyModels(Portfolio(spark, base_path)).test_predictions()
 
 
-def score_occupancy_batch(spark: SparkSession, base_path: str, model_dir: str | None = None) -> DataFrame:
-    """Store each category's refit model, load it back and score every property of the month."""
-    models = OccupancyModels(Portfolio(spark, base_path))
+def score_occupancy_batch(spark: SparkSession, base_path: str, model_dir: str | None = None, period=None) -> DataFrame:
+    """Store each category's refit model, load it back and score every property of ``period``, by default the latest month."""
+    models = OccupancyModels(Portfolio(spark, base_path), period)
     model_dir = model_dir or run_folder(spark, "models")
     parts = []
     for c in C.CATEGORIES:
@@ -623,19 +624,20 @@ def score_occupancy_batch(spark: SparkSession, base_path: str, model_dir: str |
     return out
 
 
-def _stand_in_scores(p: Portfolio) -> DataFrame:
-    """Last month's occupancy as the prediction of this month's, at the latest month."""
-    recent = p.kpis_recent
-    now = (K.rows_at_period(recent, p.latest)
+def _stand_in_scores(p: Portfolio, period=None) -> DataFrame:
+    """Last month's occupancy as the prediction of this month's, at ``period``, by default the latest month."""
+    target = p.latest.select("period") if period is None else p.spark.range(1).select(F.to_date(F.lit(str(period))).alias("period"))
+    recent = p.kpis_recent if period is None else durable(p.kpis_for(target.union(target.select(F.add_months("period", -1)))))
+    now = (K.rows_at_period(recent, target)
            .select("property_code", "category", "period", F.col("occupancy_pct").alias("actual")))
     prev = recent.select("property_code", "category", F.add_months("period", 1).alias("period"),
                          F.col("occupancy_pct").alias("predicted"))
     return now.join(prev, ["property_code", "category", "period"]).drop("period")
 
 
-def prediction_residuals(spark: SparkSession, base_path: str) -> DataFrame:
-    """Actual, predicted and residual occupancy with per-category ranges."""
-    res = M.residuals(_stand_in_scores(Portfolio(spark, base_path)))
+def prediction_residuals(spark: SparkSession, base_path: str, period=None) -> DataFrame:
+    """Actual, predicted and residual occupancy at ``period``, by default the latest month, with per-category ranges."""
+    res = M.residuals(_stand_in_scores(Portfolio(spark, base_path), period))
     return res.select("category", "property_code", "actual", "predicted", "residual", "actual_min",
                               "actual_max", "predicted_min", "predicted_max")
 
@@ -652,9 +654,9 @@ def bootstrap_prediction_band(spark: SparkSession, base_path: str, replicates: i
 
 
 def occupancy_forecast_next_month(spark: SparkSession, base_path: str) -> DataFrame:
-    """Next month's occupancy per property forecast from history alone."""
+    """Next month's occupancy per property forecast from earlier months and competitor prices alone."""
     p = Portfolio(spark, base_path)
-    kpis = durable(p.kpis)
+    kpis, comps = durable(p.kpis), durable(p.comps)
     bounds = kpis.agg(F.min("period").alias("lo"), F.max("period").alias("hi")).first()
     target = bounds["hi"]
     lags = max(1, (target.year - bounds["lo"].year) * 12 + target.month - bounds["lo"].month)
@@ -662,11 +664,11 @@ def occupancy_forecast_next_month(spark: SparkSession, base_path: str) -> DataFr
     for c in C.CATEGORIES:
         at_p = kpis.filter((F.col("category") == c) & (F.col("period") == F.lit(target)))
         train = M.build_lag_features(kpis, c, target, lags,
-                                     at_p.select("property_code", F.col("occupancy_pct").alias("label")))
+                                     at_p.select("property_code", F.col("occupancy_pct").alias("label")), comps)
         model = M.fit_vector_forest(durable(train.rows), train.names, train.names)
         nxt = F.add_months(F.lit(target), 1)
         apply = M.build_lag_features(kpis, c, F.add_months(F.lit(target), 1), lags,
-                                     at_p.select("property_code"))
+                                     at_p.select("property_code"), comps)
         parts.append(model.transform(apply.rows).select(
             F.lit(c).alias("category"), "property_code", nxt.alias("target_period"),
             F.col("prediction").alias("predicted")))

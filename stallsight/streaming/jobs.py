@@ -24,7 +24,7 @@ from stallsight.operators import kpis as K
 from stallsight.operators import leases as L
 from stallsight.operators import reports as R
 from stallsight.operators import uploads as U
-from stallsight.sources.storage import create_empty, job_folder
+from stallsight.sources.storage import create_empty, durable, job_folder
 from stallsight.sources.tables import RAW_SCHEMAS
 from stallsight.streaming.landing import (LandingStore, filled, overwrite_partitions, run_available,
                                           table_stream, tagged_union)
@@ -82,13 +82,13 @@ def stream_upload_validation(spark: SparkSession, base_path: str, work_dir: str
 
 def _restate_leases(store: LandingStore, touched: DataFrame, out: str, quarantine: str) -> None:
     manifest = store.read("file_uploads")
-    lines = store.read("rent_roll_rows")
-    current = (U.current_uploads(U.report_periods(manifest, require_rows=False))
-               .join(touched, ["portfolio", "period"], "left_semi"))
-    leases = R.lease_rows(R.line_class(R.report_lines(lines, current)))
+    touched = durable(touched)
+    current = durable(U.current_uploads(U.report_periods(manifest, require_rows=False))
+                      .join(touched, ["portfolio", "period"], "left_semi"))
+    leases = R.lease_rows(R.line_class(R.report_lines(store.read("rent_roll_rows", current), current)))
     overwrite_partitions(leases, out, ["period", "portfolio"], touched)
     invalid = U.validate_uploads(manifest).filter(~F.col("ok")).select("upload_id", "reason")
-    lines.join(invalid, "upload_id").write.mode("overwrite").parquet(quarantine)
+    store.read("rent_roll_rows", invalid).join(invalid, "upload_id").write.mode("overwrite").parquet(quarantine)
 
 
 def _touched_months(store: LandingStore, parts: dict) -> DataFrame:
@@ -130,10 +130,10 @@ def stream_monthly_kpis(spark: SparkSession, base_path: str, work_dir: str | Non
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts = store.land(batch, batch_id)
-        periods = _touched_months(store, parts).select("period").distinct()
-        manifest, lines = store.read("file_uploads"), store.read("rent_roll_rows")
-        current = (U.current_uploads(U.report_periods(manifest, require_rows=False))
-                   .join(periods, "period", "left_semi"))
+        periods = durable(_touched_months(store, parts).select("period").distinct())
+        current = durable(U.current_uploads(U.report_periods(store.read("file_uploads"), require_rows=False))
+                          .join(periods, "period", "left_semi"))
+        lines = store.read("rent_roll_rows", current)
         report = R.report_lines(lines, current)
         flagged = L.lease_flags(R.lease_rows(R.line_class(report)))
         kpis = K.monthly_kpis(flagged, R.report_properties(R.header_lines(lines, current)))

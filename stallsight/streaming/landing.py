@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallsight.sources.storage import path_exists
+from stallsight.sources.storage import durable, path_exists
 
 SOURCE = "_source"
 
@@ -63,12 +63,14 @@ class LandingStore:
             parts[name] = self.spark.read.schema(schema).parquet(self._path(name, batch_id))
         return parts
 
-    def read(self, name: str) -> DataFrame:
-        """Everything landed for a table, copies across batches removed."""
+    def read(self, name: str, uploads: DataFrame | None = None) -> DataFrame:
+        """What landed for a table, all of it or that of ``uploads``, copies across batches removed."""
         schema = self.schemas[name]
         cols = [f.name for f in schema.fields]
-        return (self.spark.read.schema(schema).parquet(f"{self.root}/landed/{name}")
-                .select(*cols).dropDuplicates())
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/landed/{name}").select(*cols)
+        if uploads is not None:  # before copies are looked for, so that older uploads aren't shuffled
+            rows = rows.join(uploads.select("upload_id"), "upload_id", "left_semi")
+        return rows.dropDuplicates()
 
 
 def run_available(stream: DataFrame, checkpoint: str,
@@ -86,6 +88,7 @@ def overwrite_partitions(df: DataFrame, path: str, by: list[str], touched: DataF
     A partition without rows now gets one row whose other columns are null,
     which takes the place of the old rows; ``filled`` leaves such rows out.
     """
+    df = durable(df)
     emptied = touched.select(*by).distinct().join(df.select(*by).distinct(), by, "left_anti")
     (df.unionByName(emptied, allowMissingColumns=True)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

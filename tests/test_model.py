@@ -1,5 +1,6 @@
 """Occupancy model behaviour: split sizes, importances, prediction ranges, reload."""
 
+import datetime as dt
 import math
 
 from pyspark.ml import PipelineModel
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stallsight.operators import model as M
 from stallsight.plans import jobs as J
+from stallsight.plans.stored import KPIS
 
 
 def test_split_exact_size_and_partition_independent(spark):
@@ -71,3 +73,36 @@ def test_test_predictions_within_training_labels(spark, data_dir):
         for r in preds:
             if r["category"] == c:
                 assert lo - 1e-9 <= r["predicted"] <= hi + 1e-9
+
+
+def test_features_and_residuals_of_a_chosen_month(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    kpis = J.Portfolio(spark, base).kpis.where("category = 'Storage'")
+    months = sorted(r["period"] for r in kpis.select("period").distinct().collect())
+    target, before = months[-3], months[-4]
+    value = {(r["property_code"], r["period"]): r for r in kpis.collect()}
+    got = J.occupancy_features(spark, base, True, "Storage", str(target)).collect()
+    assert {r["category"] for r in got} == {"Storage"}
+    assert {r["property_code"] for r in got} == {p for p, m in value if m == target}
+    named = {r["feature"].split(":")[1] for r in got if not r["feature"].startswith("comp_price")}
+    assert named == {f"{m:%Y-%m}" for m in months if m < target}
+    for r in got:
+        assert r["label"] == value[r["property_code"], target]["occupancy_pct"]
+        if r["feature"] == f"market_price:{before:%Y-%m}":
+            row = value.get((r["property_code"], before))
+            assert r["value"] == ((row and row["market_price"]) or 0.0)
+    residuals = {r["property_code"]: r["residual"] for r in J.prediction_residuals(spark, base, target).where("category = 'Storage'").collect()}
+    assert residuals == {p: value[p, target]["occupancy_pct"] - value[p, before]["occupancy_pct"]
+                         for p, m in value if m == target and (p, before) in value}
+
+
+def test_forecast_features_hold_competitor_prices(spark):
+    day = dt.date(2024, 2, 1)
+    kpis = spark.createDataFrame([("p", "Storage", day, 4, 2, 50.0, 0, 0, 9.0, 8.0, 0.0, 0.0)], KPIS)
+    comps = spark.createDataFrame([("p", "Storage", 2023, 7.0), ("p", "Storage", 2024, None), ("p", "Outdoor Parking", 2022, 1.0)],
+                                  "property_code string, category string, year int, comp_price double")
+    got = M.build_lag_features(kpis, "Storage", dt.date(2024, 3, 1), 1, kpis.select("property_code"), comps)
+    features = dict(zip(got.names, got.rows.first()["features"]))
+    assert {k: v for k, v in features.items() if v} == {
+        "total_units:lag1": 4, "occupied_units:lag1": 2, "occupancy_pct:lag1": 50, "market_price:lag1": 9, "current_price:lag1": 8, "comp_price:2023": 7}
+    assert features["comp_price:2024"] == 0 and "comp_price:2022" not in features

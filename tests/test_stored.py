@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallsight.operators import forecasts, landed
-from stallsight.plans import stored
+from stallsight.plans import jobs, stored
+from stallsight.sources import files
 from stallsight.sources.parts import PartTable
 from stallsight.sources.tables import read_table
 
@@ -61,6 +62,19 @@ def test_only_the_month_of_a_new_upload_is_written_again(spark, data_dir, tmp_pa
         assert result.exceptAll(fresh).isEmpty() and fresh.exceptAll(result).isEmpty()
 
 
+def test_verdicts_quarantines_and_recommendations_are_stored(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.001"
+    for job, schema, by in ((stored.validate_uploads, stored.VERDICTS, "kind"), (stored.unparseable_lease_dates, stored.BAD_DATES, "period"),
+                            (stored.duplicate_competitor_rows, stored.REPEATED_PRICES, "sheet"), (stored.price_recommendations, stored.RECOMMENDATIONS, "category")):
+        path = str(tmp_path / job.__name__)
+        got, plain = job(spark, base, path), getattr(jobs, job.__name__)(spark, base)
+        assert got.columns == plain.columns and rows_of(got) == rows_of(plain)
+        assert rows_of(PartTable(spark, path, schema, by).read()) == rows_of(got)
+    table = PartTable(spark, path, schema, by)
+    stored._store(spark, path, schema, by, got.where("category = 'Storage'"), got.select("category"))
+    assert rows_of(table.read()) == rows_of(got.where("category = 'Storage'"))
+
+
 def test_history_takes_new_months_once_and_keeps_the_old(spark, data_dir, tmp_path):
     base, path = f"{data_dir}/sf0.001", str(tmp_path / "history")
     got = stored.extend_kpi_history(spark, base, path)
@@ -73,6 +87,52 @@ def test_history_takes_new_months_once_and_keeps_the_old(spark, data_dir, tmp_pa
     assert {r["reason"] for r in spark.read.parquet(f"{path}/set_aside").collect()} <= {"unreadable", "extension", "name", "period", "columns"}
 
 
+LINES = ("upload_id long, row_no int, code string, description string, tenant string, market_rent double, current_rent double, "
+         "lease_from string, lease_to string, remarks string")
+
+
+def test_saved_reports_give_the_same_leases(spark, data_dir, tmp_path):
+    base, path = f"{data_dir}/sf0.001", str(tmp_path / "archive")
+    got = stored.import_report_archive(spark, base, path)
+    compared = [c for c in got.columns if c != "line_no"]
+    leases = stored.ingest_rent_rolls(spark, base).select(*compared)
+    assert got.select(*compared).exceptAll(leases).isEmpty() and got.count() == leases.count()
+    assert got.select("portfolio", "period", "line_no").distinct().count() == got.count()
+    with pytest.raises(FileExistsError):
+        stored.import_report_archive(spark, base, path)
+
+
+def test_report_files_keep_odd_text_and_printed_order(spark, tmp_path):
+    # Made-up lines: rows out of order, one delivered twice, and text that files often damage.
+    odd = [' "a", b ', "line\nbreak", "cr\r\nlf", "tab\t", "back\\slash\\", '"', "\u00e9\u4e2d", "#x", "\r"]
+    rows = [(1, 1, "Oak (p1)", *[None] * 7)] + [(1, k + 2, t, f"Indoor{t}", "", 5.5, None, "2024-01-02", "", t) for k, t in enumerate(odd)]
+    many = [(2, k, f"U{k}", "Indoor", None, float(k), None, None, None, None) for k in range(2, 3000)] + [(2, 1, "Elm (p2)", *[None] * 7)]
+    lines = spark.createDataFrame((rows + rows[3:4] + many)[::-1], LINES).repartition(7)
+    names = {1: "North / 50%+1: _x", 2: ".hidden", 3: "plain"}
+    reports = spark.createDataFrame([(k, n, D(2024, 9, 1)) for k, n in names.items()], "upload_id long, portfolio string, period date")
+    path = str(tmp_path / "archive")
+    files.save_reports(lines, reports, path)
+    assert (tmp_path / "archive" / "plain" / "2024 Sep.csv").read_text().count("\n") == 1
+    (tmp_path / "archive" / "plain" / "notes.csv").write_text("anything\n")
+
+    schema = LINES.split(", ", 2)[2]
+    back = files.read_snapshots(spark, path, schema, **files.EXACT_TEXT, multiLine=True, pathGlobFilter="2024*.csv")
+    text = {(r["source_folder"], r["row_no"]): r for r in back.collect()}
+    assert [text[names[1], k + 2]["remarks"] for k in range(len(odd))] == odd and text[names[1], 2]["tenant"] is None
+    assert all(text[names[2], k]["code"] == f"U{k}" for k in range(2, 3000)) and len(text) == len(rows) + len(many)
+
+    leases = stored.load_report_archive(spark, path, schema)
+    assert {(r["portfolio"], r["property_code"]) for r in leases.collect()} == {(names[1], "p1"), (names[2], "p2")}
+    assert leases.count() == len(odd) + len(many) - 1
+    hidden = tmp_path / "archive" / "%2Ehidden"
+    (hidden / "2024 September.csv").write_bytes((hidden / "2024 Sep.csv").read_bytes())
+    with pytest.raises(ValueError, match="several files"):
+        stored.load_report_archive(spark, path, schema)
+    (tmp_path / "none").mkdir()
+    with pytest.raises(FileNotFoundError):
+        stored.load_report_archive(spark, str(tmp_path / "none"), schema)
+
+
 def test_lines_and_prices_come_from_any_order_of_columns(spark):
     # Made-up sheets.
     cells = [(1, 0, "S", 0, ["Lease To", "Code", "Note", "Market Rent"], [None] * 4), (1, 0, "S", 1, [None, "Oak (p1)", ""], [None] * 3),
