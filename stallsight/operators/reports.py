@@ -7,11 +7,11 @@ every line has to learn the nearest header above it.
 Scale design: a window over a whole upload would put the largest report (a
 shared site can hold a large share of all lines) into one task.  Instead the
 lines of an upload are cut into fixed blocks of ``block_rows`` row numbers.
-The fill runs as a window per ``(upload_id, block)``, and a small table
-built from the header lines alone carries the last header of earlier blocks
-forward.  The lines cross exactly one hash exchange, on ``(upload_id,
-block)``, whose sort serves both the copy removal and the section fill;
-the header table is filtered before any shuffle.
+The fill runs as a window per ``(upload_id, block)``, and a small table of
+blocks and their headers carries the last header of earlier blocks forward.
+The lines cross exactly one hash exchange, on ``(upload_id, block)``, whose
+sort serves both the copy removal and the section fill; the table of blocks is
+aggregated before it is shuffled.
 """
 
 from __future__ import annotations
@@ -57,23 +57,17 @@ def header_lines(rent_roll_rows: DataFrame, current: DataFrame,
             .distinct())
 
 
-def _carried_sections(tagged: DataFrame, headers: DataFrame) -> DataFrame:
-    """For each block that follows a block with a header, the last header printed before it.
+def _carried_sections(tagged: DataFrame) -> DataFrame:
+    """For each block that has a header somewhere before it, the last one of these.
 
-    Built from the small header table: the last header of each header block
-    is spread over the blocks up to the next header block (inclusive),
-    bounded by the upload's last block.
+    One aggregate over the lines gives the blocks and their headers; lines
+    that aren't headers share one row per block, so the table stays small.
     """
-    last_in_block = (headers.groupBy("upload_id", "block")
-                     .agg(F.max_by("header_code", "row_no").alias("carried_section")))
-    extent = tagged.groupBy("upload_id").agg(F.max("block").alias("last_block"))
-    nxt = F.lead("block").over(Window.partitionBy("upload_id").orderBy("block"))
-    spans = (last_in_block.withColumn("next_block", nxt)
-             .join(extent, "upload_id")
-             .withColumn("stop", F.coalesce("next_block", "last_block"))
-             .filter(F.col("stop") > F.col("block")))
-    return spans.select("upload_id", "carried_section",
-                        F.explode(F.sequence(F.col("block") + 1, F.col("stop"))).alias("block"))
+    marks = tagged.groupBy("upload_id", "block", "header_code").agg(F.max("row_no").alias("row_no"))
+    earlier = Window.partitionBy("upload_id").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    header = F.when(F.col("header_code").isNotNull(), F.struct("row_no", "header_code"))
+    return (marks.select("upload_id", "block", F.max(header).over(earlier)["header_code"].alias("carried_section"))
+            .filter(F.col("carried_section").isNotNull()).distinct())
 
 
 def report_lines(rent_roll_rows: DataFrame, current: DataFrame,
@@ -88,8 +82,7 @@ def report_lines(rent_roll_rows: DataFrame, current: DataFrame,
     non-header line belongs to, null before the first header).
     """
     tagged = _tagged_lines(rent_roll_rows, current, block_rows)
-    headers = header_lines(rent_roll_rows, current, block_rows)
-    carry = _carried_sections(tagged, headers)
+    carry = _carried_sections(tagged)
     in_block = (Window.partitionBy("upload_id", "block").orderBy("row_no")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # Copies of a line share (upload_id, row_no) and are identical, so after

@@ -480,12 +480,16 @@ def kpi_panel_unpivot(spark: SparkSession, base_path: str) -> DataFrame:
 # --- occupancy model ---------------------------------------------------------
 
 class OccupancyModels:
-    """Per-category features, split, forest, importances and refit for one target month."""
+    """Per-category features, split, forest, importances and refit for one target month.
 
-    def __init__(self, portfolio: Portfolio, period=None, history_only: bool = False):
+    ``forest`` replaces settings of the regression forest, such as ``{"maxMemoryInMB": 256}`` on large executors.
+    """
+
+    def __init__(self, portfolio: Portfolio, period=None, history_only: bool = False, forest: dict | None = None):
         self.p = portfolio
         self.period = date.fromisoformat(str(period)) if period else self.p.latest.first()["period"]
         self.history_only = history_only
+        self.forest = forest or {}
 
     @cached_property
     def kpis(self) -> DataFrame:
@@ -523,7 +527,7 @@ class OccupancyModels:
         out = {}
         for c, fs in self.features.items():
             train, _ = self.train_test(c)
-            out[c] = M.fit_vector_forest(train, fs.names, fs.names)
+            out[c] = M.fit_vector_forest(train, fs.names, fs.names, **self.forest)
         return out
 
     @cached_property
@@ -545,7 +549,7 @@ class OccupancyModels:
         out = {}
         for c in C.CATEGORIES:
             train, _ = self.train_test(c)
-            out[c] = (chosen[c], M.fit_vector_forest(train, self.features[c].names, chosen[c]))
+            out[c] = (chosen[c], M.fit_vector_forest(train, self.features[c].names, chosen[c], **self.forest))
         return out
 
     def test_predictions(self) -> DataFrame:
@@ -577,9 +581,9 @@ def train_test_split(spark: SparkSession, base_path: str) -> DataFrame:
     return OccupancyModels(Portfolio(spark, base_path)).split
 
 
-def occupancy_model_fit(spark: SparkSession, base_path: str) -> DataFrame:
-    """Fit the occupancy forest per category and report its shape."""
-    models = OccupancyModels(Portfolio(spark, base_path))
+def occupancy_model_fit(spark: SparkSession, base_path: str, forest: dict | None = None) -> DataFrame:
+    """Fit the occupancy forest per category, with the given settings of the forest, and report its shape."""
+    models = OccupancyModels(Portfolio(spark, base_path), forest=forest)
     rows = []
     for c, model in models.fitted.items():
         forest = model.stages[-1]
@@ -605,9 +609,10 @@ def occupancy_test_predictions(spark: SparkSession, base_path: str) -> DataFrame
     return OccupancyModels(Portfolio(spark, base_path)).test_predictions()
 
 
-def score_occupancy_batch(spark: SparkSession, base_path: str, model_dir: str | None = None, period=None) -> DataFrame:
+def score_occupancy_batch(spark: SparkSession, base_path: str, model_dir: str | None = None, period=None,
+                          forest: dict | None = None) -> DataFrame:
     """Store each category's refit model, load it back and score every property of ``period``, by default the latest month."""
-    models = OccupancyModels(Portfolio(spark, base_path), period)
+    models = OccupancyModels(Portfolio(spark, base_path), period, forest=forest)
     model_dir = model_dir or run_folder(spark, "models")
     parts = []
     for c in C.CATEGORIES:

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from stallsight.operators import model as M
@@ -40,7 +41,8 @@ def test_forest_learns_planted_signal_and_reloads(spark, tmp_path):
     # Made-up training rows: occupancy follows x1; x2 is noise.
     rows = [(f"p{i}", float(i % 10), float((i * 37) % 11), float(i % 10) * 10.0) for i in range(200)]
     df = spark.createDataFrame(rows, "property_code string, x1 double, x2 double, label double")
-    model = M.fit_forest(df, ["x1", "x2"], numTrees=20)
+    df = df.withColumn("features", array_to_vector(F.array("x2", "x1")))
+    model = M.fit_vector_forest(df, ["x2", "x1"], ["x1", "x2"], numTrees=20)
     ranked = M.importances(spark, model, ["x1", "x2"], "c").orderBy("rank").collect()
     assert ranked[0]["feature"] == "x1"
     assert abs(sum(r["importance"] for r in ranked) - 1.0) < 1e-9
@@ -106,3 +108,18 @@ def test_forecast_features_hold_competitor_prices(spark):
     assert {k: v for k, v in features.items() if v} == {
         "total_units:lag1": 4, "occupied_units:lag1": 2, "occupancy_pct:lag1": 50, "market_price:lag1": 9, "current_price:lag1": 8, "comp_price:2023": 7}
     assert features["comp_price:2024"] == 0 and "comp_price:2022" not in features
+
+
+def test_scoring_and_model_shape_take_month_and_forest(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.001"
+    small = {"numTrees": 3, "maxDepth": 4}
+    shape = {r["category"]: r for r in J.occupancy_model_fit(spark, base, small).collect()}
+    assert {r["trees"] for r in shape.values()} == {3}
+    kpis = J.Portfolio(spark, base).kpis.select("property_code", "category", "period", "occupancy_pct").collect()
+    month = sorted({r["period"] for r in kpis})[-2]
+    scored = J.score_occupancy_batch(spark, base, f"{tmp_path}/models", str(month), small).collect()
+    assert sorted((r["category"], r["property_code"]) for r in scored) == sorted(
+        (r["category"], r["property_code"]) for r in kpis if r["period"] == month)
+    for r in scored:
+        labels = [k["occupancy_pct"] for k in kpis if (k["category"], k["period"]) == (r["category"], month)]
+        assert r["period"] == month and min(labels) <= r["predicted"] <= max(labels)

@@ -39,3 +39,8 @@ def test_wide_columns_are_dropped_before_any_exchange(spark, data_dir):
     for line in plan.splitlines():
         if re.search("Join|RepartitionByExpression|Aggregate|Window|Sort", line):
             assert not re.search("remarks|tenant|deposit|balance", line)
+
+
+def test_report_lines_are_scanned_twice(spark, data_dir):
+    plan = J.ingest_rent_rolls(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "row_no" in line for line in plan.splitlines()) == 2

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stallsight.operators import model as M
 from stallsight.operators import stats as ST
 from stallsight.plans import jobs as J
 
@@ -68,6 +69,23 @@ def test_bootstrap_band_against_numpy(spark, data_dir):
         assert abs(got["upper"] - np.median(highs)) <= 0.05 * span + 1e-9
 
 
+def test_bootstrap_band_of_few_values(spark):
+    # Made-up residuals: one group always off by 2, one with 50,000 rows, one with rows that lack a residual.
+    rng = np.random.default_rng(3)
+    p, r = rng.integers(0, 101, 50_000).astype(float), rng.normal(0, 20, 50_000)
+    rows = ([("a", 10.0, 2.0)] * 7 + [("c", None, None), ("c", 1.0, -1.0)]
+            + [("b", float(x), float(y)) for x, y in zip(p, r)])
+    res = spark.createDataFrame(rows, "category string, predicted double, residual double")
+    first = {x["category"]: x for x in M.bootstrap_band(res, 120).collect()}
+    again = {x["category"]: x for x in M.bootstrap_band(res.repartition(5), 120).collect()}
+    assert first == again
+    assert [tuple(first[k]) for k in "ac"] == [("a", 7, 120, 12.0, 12.0), ("c", 1, 120, 0.0, 0.0)]
+    low, high = np.median([np.percentile(p + rng.choice(r, r.size), [2.5, 97.5]) for _ in range(50)], axis=0)
+    span = np.ptp(p) + np.ptp(r)
+    assert first["b"]["n"] == 50_000
+    assert abs(first["b"]["lower"] - low) < 0.005 * span and abs(first["b"]["upper"] - high) < 0.005 * span
+
+
 def test_correlations_symmetric_and_bounded(spark, data_dir):
     rows = J.kpi_correlations(spark, f"{data_dir}/sf0.001").collect()
     r = {(x["category"], x["metric_a"], x["metric_b"]): x["r"] for x in rows}
