@@ -34,7 +34,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 NO_RANK = np.iinfo(np.int64).max
 #: Characters of the words kept per worker, and of the texts worked on at a time.
 CACHED_CHARS = 1_500_000
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 #: Words of more bytes are merged one by one.
 LONG_WORD = 500
 
