@@ -78,18 +78,15 @@ def rent_to_market_gap(flagged: DataFrame) -> DataFrame:
 def lease_term_stats(flagged: DataFrame) -> DataFrame:
     """Count, mean, min, median and max lease term per category and month.
 
-    The median is exact, computed over distinct term values (see
-    :func:`stallsight.operators.stats.exact_quantiles`).
+    Terms are whole months, so a group has few distinct ones.  All figures,
+    the exact median too, come from the count of each.
     """
-    from stallsight.operators.stats import exact_quantiles
-
-    terms = flagged.filter(F.col("term_months").isNotNull())
-    keys = ["category", "period"]
-    moments = (terms.groupBy(*keys)
-               .agg(F.count("*").alias("leases"), F.avg("term_months").alias("mean_term"),
-                    F.min("term_months").alias("min_term"), F.max("term_months").alias("max_term")))
-    median = exact_quantiles(terms, keys, "term_months", {"median_term": 0.5}).drop("n")
-    return moments.join(median, keys).select(*keys, "leases", "mean_term", "min_term", "median_term", "max_term")
+    counts = (flagged.filter(F.col("term_months").isNotNull())
+              .groupBy("category", "period", "term_months").agg(F.count("*").alias("n")))
+    term, n = F.col("term_months"), F.col("n")
+    return (counts.groupBy("category", "period")
+            .agg(F.sum(n).alias("leases"), (F.sum(term * n) / F.sum(n)).alias("mean_term"), F.min(term).alias("min_term"),
+                 F.percentile(term, F.lit(0.5), n).alias("median_term"), F.max(term).alias("max_term")))
 
 
 def new_properties_by_period(properties: DataFrame) -> DataFrame:
@@ -99,16 +96,15 @@ def new_properties_by_period(properties: DataFrame) -> DataFrame:
 
 
 def properties_missing_from_latest(properties: DataFrame) -> DataFrame:
-    """Properties printed in the month before a portfolio's latest report but not in it."""
-    latest = (properties.groupBy("portfolio").agg(F.max("period").alias("latest_period"))
-              .withColumn("previous_period", F.add_months("latest_period", -1)))
-    before = (properties.join(latest, "portfolio")
-              .filter(F.col("period") == F.col("previous_period"))
-              .select("portfolio", "property_code", "previous_period", "latest_period"))
-    now = (properties.join(latest, "portfolio")
-           .filter(F.col("period") == F.col("latest_period"))
-           .select("portfolio", "property_code"))
-    return before.join(now, ["portfolio", "property_code"], "left_anti")
+    """Properties printed in the month before a portfolio's latest report but not in it.
+
+    These are the properties last printed in exactly that month.
+    """
+    last = properties.groupBy("portfolio", "property_code").agg(F.max("period").alias("previous_period"))
+    latest = last.groupBy("portfolio").agg(F.max("previous_period").alias("latest_period"))
+    return (last.join(latest, "portfolio")
+            .filter(F.col("previous_period") == F.add_months("latest_period", -1))
+            .select("portfolio", "property_code", "previous_period", "latest_period"))
 
 
 def portfolio_kpi_rollup(flagged: DataFrame) -> DataFrame:

@@ -175,12 +175,15 @@ def unclassified_units(classified: DataFrame) -> DataFrame:
 
 
 def repeated_report_lines(rent_roll_rows: DataFrame) -> DataFrame:
-    """Lines delivered more than once, and whether their copies are identical."""
+    """Lines delivered more than once, and whether their copies are identical.
+
+    Copies are compared by a 64-bit hash of all their columns, so the lines
+    themselves are never shuffled.
+    """
     cols = [c for c in rent_roll_rows.columns if c not in ("upload_id", "row_no")]
-    whole = F.struct(*[F.col(c) for c in cols])
-    return (rent_roll_rows.groupBy("upload_id", "row_no")
-            .agg(F.count("*").alias("copies"),
-                 F.min(whole).alias("lo"), F.max(whole).alias("hi"))
-            .filter(F.col("copies") > 1)
-            .select("upload_id", "row_no", "copies",
-                    F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))
+    # The hash skips nulls, so each column also says whether it is null.
+    whole = F.xxhash64(*(x for c in cols for x in (F.col(c).isNull(), F.col(c))))
+    return (rent_roll_rows.select("upload_id", "row_no", whole.alias("line"))
+            .groupBy("upload_id", "row_no")
+            .agg(F.count("*").alias("copies"), (F.min("line") == F.max("line")).alias("identical"))
+            .filter(F.col("copies") > 1))

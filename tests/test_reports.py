@@ -125,3 +125,23 @@ def test_kpis_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert small == large and len(small) > 0
+
+
+def test_copies_that_differ_only_in_where_a_null_stands(spark):
+    # Made-up lines: equal copies, copies with a value in another column, and a line delivered once.
+    rows = [("u", 1, "a", None), ("u", 1, "a", None), ("u", 2, "a", None), ("u", 2, None, "a"), ("u", 3, "a", "b")]
+    lines = spark.createDataFrame(rows, "upload_id string, row_no long, code string, description string")
+    assert sorted(map(tuple, R.repeated_report_lines(lines).collect())) == [("u", 1, 2, True), ("u", 2, 2, False)]
+
+
+def test_terms_of_a_month_from_their_counts(spark):
+    rows = [("Storage", "2024-01", t) for t in (1, 1, 1, 4, 12, 13, None)] + [("Storage", "2024-02", None)]
+    flagged = spark.createDataFrame(rows, "category string, period string, term_months int")
+    assert [tuple(r) for r in L.lease_term_stats(flagged).collect()] == [("Storage", "2024-01", 6, 32 / 6, 1, 2.5, 13)]
+
+
+def test_property_left_out_of_the_latest_report(spark):
+    # p1 stays, p2 is missing from March, p3 was last printed in January; portfolio b has no February.
+    rows = [("a", "p1", m) for m in (1, 2, 3)] + [("a", "p2", 1), ("a", "p2", 2), ("a", "p3", 1), ("b", "p2", 3), ("b", "p4", 1)]
+    printed = spark.createDataFrame([(p, c, dt.date(2024, m, 1)) for p, c, m in rows], "portfolio string, property_code string, period date")
+    assert [tuple(r) for r in L.properties_missing_from_latest(printed).collect()] == [("a", "p2", dt.date(2024, 2, 1), dt.date(2024, 3, 1))]
