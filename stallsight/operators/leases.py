@@ -32,12 +32,10 @@ def lease_flags(leases: DataFrame) -> DataFrame:
     })
 
 
-def expiring_units(leases: DataFrame, periods: DataFrame, horizon_days: int = C.ENDING_DAYS) -> DataFrame:
-    """Unit lines of each portfolio's latest report whose lease ends within the horizon."""
-    latest = periods.groupBy("portfolio").agg(F.max("period").alias("period"))
+def expiring_units(leases: DataFrame, horizon_days: int = C.ENDING_DAYS) -> DataFrame:
+    """Unit lines whose lease ends within the horizon after their report month began."""
     days_left = F.datediff(F.col("lease_to"), F.col("period"))
-    return (leases.join(latest, ["portfolio", "period"], "left_semi")
-            .withColumn("days_left", days_left.cast("int"))
+    return (leases.withColumn("days_left", days_left.cast("int"))
             .filter((F.col("days_left") >= 0) & (F.col("days_left") <= horizon_days))
             .select("upload_id", "row_no", "portfolio", "period", "property_code", "unit_code",
                     "category", "lease_to", "days_left"))

@@ -106,6 +106,12 @@ def current_uploads(periods: DataFrame) -> DataFrame:
     return periods.filter("is_current").select("upload_id", "portfolio", "period")
 
 
+def latest_uploads(periods: DataFrame) -> DataFrame:
+    """The current upload of each portfolio's latest month."""
+    latest = periods.groupBy("portfolio").agg(F.max("period").alias("period"))
+    return current_uploads(periods).join(latest, ["portfolio", "period"], "left_semi")
+
+
 def late_uploads(periods: DataFrame, grace_days: int = 45) -> DataFrame:
     """Valid reports that arrived more than ``grace_days`` after their month began."""
     earlier = Window.partitionBy("portfolio", "period").orderBy("uploaded_at", "upload_id")

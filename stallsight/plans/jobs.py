@@ -201,7 +201,8 @@ def lease_flags(spark: SparkSession, base_path: str) -> DataFrame:
 def expiring_units(spark: SparkSession, base_path: str) -> DataFrame:
     """Units whose lease ends within three months of their portfolio's latest report."""
     p = Portfolio(spark, base_path)
-    return L.expiring_units(p.leases, p.periods)
+    lines = R.report_lines(p.src.rent_roll_rows, U.latest_uploads(p.periods))
+    return L.expiring_units(R.lease_rows(R.line_class(lines)))
 
 
 def lease_expiry_schedule(spark: SparkSession, base_path: str) -> DataFrame:
