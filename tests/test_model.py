@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from stallsight.operators import forest
 from stallsight.operators import model as M
 from stallsight.plans import jobs as J
 from stallsight.plans.stored import KPIS
@@ -57,6 +58,20 @@ def test_forest_learns_planted_signal_and_reloads(spark, tmp_path):
     assert sorted(again) == sorted(first)
 
 
+def test_large_nodes_split_like_small_ones(spark, monkeypatch):
+    # Made-up training rows: whole labels, so that sums are exact in any order.
+    rows = [(f"p{i}", float(i * 7 % 13), float(i * 37 % 101), float(i * 7 % 13 * 8 + i * 37 % 101 // 9)) for i in range(400)]
+    df = spark.createDataFrame(rows, "property_code string, x1 double, x2 double, label double")
+    df = df.withColumn("features", array_to_vector(F.array("x1", "x2")))
+    shape = lambda: {(r["tree"], r["node"]): (r["feature"], r["threshold"], round(r["value"], 9), round(r["gain"], 6))
+                     for r in forest.RegressionForest(numTrees=3).fit(df).nodes.collect()}
+    at_once = shape()
+    monkeypatch.setattr(forest, "ROWS_AT_ONCE", 90)
+    in_blocks = shape()
+    assert len(at_once) > 300 and in_blocks.keys() == at_once.keys()
+    assert sum(in_blocks[n] == at_once[n] for n in at_once) > 0.99 * len(at_once)
+
+
 def test_selected_keeps_top_when_none_pass(spark):
     ranked = spark.createDataFrame([("c", "a", 0.005, 1), ("c", "b", 0.004, 2)],
                                    "category string, feature string, importance double, rank int")
