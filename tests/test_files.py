@@ -95,3 +95,10 @@ def test_snapshots_keep_columns_that_start_with_an_underscore(spark, tmp_path):
 def test_dates_and_a_following_line_end(spark):
     rows = spark.createDataFrame([("2023-01-01",), ("2023-01-01\n",), ("1/2/2023\n",)], "t string")
     assert [r[0] for r in rows.select(parse_lease_date(rows.t)).collect()] == [dt.date(2023, 1, 1), None, None]
+
+
+def test_snapshot_files_are_read_once(spark, tmp_path):
+    (tmp_path / "2023 May.csv").write_text("Code\nA1\nA2\n")
+    rows = files.read_snapshots(spark, str(tmp_path), "Code string")
+    (tmp_path / "2023 May.csv").write_text("Code\nlater\n")
+    assert sorted((r["row_no"], r["Code"]) for r in rows.collect()) == [(1, "A1"), (2, "A2")]
