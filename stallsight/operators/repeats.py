@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallsight.operators.uploads import report_periods
+from stallsight.sources.storage import durable
 
 #: Row numbers whose lines are hashed together, the leaves of an upload's hash tree.
 BLOCK_ROWS = 4096
@@ -66,16 +67,17 @@ def misfiled_reports(uploads: DataFrame, stored_rows: DataFrame, pending_rows: D
 
     Two sets with so large a share have one of their rarest lines in common:
     of n lines, the rarest ``n - ceil(min_share * n) + 1``.  Only pairs that
-    meet there are compared in full.
+    meet there are compared in full.  Lines are compared by 128 bits of their
+    digest, as each is shuffled several times.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must lie above 0 and not above 1")
     lines = None
     for rows, pending in ((stored_rows, False), (pending_rows, True)):
         part = (rows.filter(F.col("code").isNotNull())
-                .select("upload_id", F.lit(pending).alias("pending"), line_digest(rows, ("upload_id", "row_no")).alias("line")))
+                .select("upload_id", F.lit(pending).alias("pending"), F.substring(line_digest(rows, ("upload_id", "row_no")), 1, 16).alias("line")))
         lines = part if lines is None else lines.unionByName(part)
-    lines = lines.join(uploads.select("upload_id", "pending"), ["upload_id", "pending"], "left_semi").distinct().checkpoint()
+    lines = durable(lines.join(uploads.select("upload_id", "pending"), ["upload_id", "pending"], "left_semi").distinct())
     sizes = lines.groupBy("upload_id", "pending").agg(F.count("*").alias("size"))
     known = uploads.join(sizes, ["upload_id", "pending"]).select(
         F.struct("uploaded_at", "upload_id", "pending").alias("u"), "upload_id", "pending", "portfolio", "period", "size")
