@@ -32,9 +32,9 @@ def unit_relets(spark: SparkSession, base_path: str) -> DataFrame:
 def occupancy_by_days(spark: SparkSession, base_path: str) -> DataFrame:
     """Share of unit days let per property, category and month, next to the reported occupancy."""
     p = Portfolio(spark, base_path)
-    leases = durable(p.leases)
+    p.leases = durable(p.leases)  # the KPIs come from the stored leases too
     months = p.periods.agg(F.min("period"), F.max("period")).first()
-    return H.occupancy_by_days(leases, H.lease_histories(leases), p.kpis, *months)
+    return H.occupancy_by_days(p.leases, H.lease_histories(p.leases), p.kpis, *months)
 
 
 def price_response(spark: SparkSession, base_path: str) -> DataFrame:
