@@ -9,9 +9,12 @@ defined; the rest of the plan is lazy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -480,6 +483,16 @@ def kpi_panel_unpivot(spark: SparkSession, base_path: str) -> DataFrame:
 
 # --- occupancy model ---------------------------------------------------------
 
+def _per_category(spark: SparkSession, work: Callable) -> dict:
+    """``work(category)`` of every category, run at the same time.
+
+    Building and training a model takes many short steps; while one category
+    plans its next step or waits for its last tasks, the others use the cores.
+    """
+    with ThreadPoolExecutor(len(C.CATEGORIES)) as pool:
+        return dict(zip(C.CATEGORIES, pool.map(inheritable_thread_target(spark)(work), C.CATEGORIES), strict=True))
+
+
 class OccupancyModels:
     """Per-category features, split, forest, importances and refit for one target month.
 
@@ -492,20 +505,17 @@ class OccupancyModels:
         self.history_only = history_only
         self.forest = forest or {}
 
-    @cached_property
-    def kpis(self) -> DataFrame:
-        return durable(self.p.kpis)
-
     @cached_property
     def comps(self) -> DataFrame:
         return durable(self.p.comps)
 
     @cached_property
     def features(self) -> dict:
-        return {c: self.features_of(c) for c in C.CATEGORIES}
+        self.p.kpis, self.comps  # stored once, before the categories share them
+        return _per_category(self.p.spark, self.features_of)
 
     def features_of(self, category: str) -> M.FeatureSet:
-        fs = M.build_features(self.kpis, self.comps, category, self.period, self.history_only)
+        fs = M.build_features(self.p.kpis, self.comps, category, self.period, self.history_only)
         fs.rows = durable(fs.rows)
         return fs
 
@@ -525,11 +535,9 @@ class OccupancyModels:
 
     @cached_property
     def fitted(self) -> dict:
-        out = {}
-        for c, fs in self.features.items():
-            train, _ = self.train_test(c)
-            out[c] = M.fit_vector_forest(train, fs.names, fs.names, **self.forest)
-        return out
+        train = {c: self.train_test(c)[0] for c in C.CATEGORIES}
+        names = {c: fs.names for c, fs in self.features.items()}
+        return _per_category(self.p.spark, lambda c: M.fit_vector_forest(train[c], names[c], names[c], **self.forest))
 
     @cached_property
     def ranking(self) -> DataFrame:
@@ -547,11 +555,9 @@ class OccupancyModels:
         chosen = {c: [] for c in C.CATEGORIES}
         for r in self.selected().orderBy("rank").collect():
             chosen[r["category"]].append(r["feature"])
-        out = {}
-        for c in C.CATEGORIES:
-            train, _ = self.train_test(c)
-            out[c] = (chosen[c], M.fit_vector_forest(train, self.features[c].names, chosen[c], **self.forest))
-        return out
+        train = {c: self.train_test(c)[0] for c in C.CATEGORIES}
+        return _per_category(self.p.spark, lambda c: (
+            chosen[c], M.fit_vector_forest(train[c], self.features[c].names, chosen[c], **self.forest)))
 
     def test_predictions(self) -> DataFrame:
         parts = []

@@ -2,11 +2,14 @@
 
 import datetime as dt
 import math
+import threading
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from stallsight.functions import columns as C
 from stallsight.operators import forest
 from stallsight.operators import model as M
 from stallsight.plans import jobs as J
@@ -72,6 +75,34 @@ def test_large_nodes_split_like_small_ones(spark, monkeypatch):
     assert sum(in_blocks[n] == at_once[n] for n in at_once) > 0.99 * len(at_once)
 
 
+def test_best_splits_match_trying_every_limit():
+    # Made-up rows of three nodes that stand one after the other; the last feature can't split anything.
+    draw = np.random.default_rng(1)
+    codes = np.vstack([draw.integers(0, 6, (4, 60)), np.zeros((1, 60), int)]).astype(np.uint8)
+    w, starts = draw.integers(1, 4, 60).astype(float), np.array([0, 25, 31])
+    s = w * draw.integers(-50, 50, 60)
+    for at_once in (1, 130, 10_000):
+        found = zip(*forest._best_splits(codes, w, s, starts, at_once), starts, [*starts[1:], 60])
+        for gain, feature, last, lo, hi in found:
+            gains = {}
+            for f in range(5):
+                for limit in range(5):
+                    left = codes[f, lo:hi] <= limit
+                    if 0 < left.sum() < hi - lo:
+                        gains[f, limit] = sum(s[lo:hi][side].sum()**2 / w[lo:hi][side].sum() for side in (left, ~left)) - s[lo:hi].sum()**2 / w[lo:hi].sum()
+            assert math.isclose(gain, max(gains.values())) and math.isclose(gains[feature, last], gain)
+
+
+def test_categories_are_worked_on_at_the_same_time(spark):
+    together = threading.Barrier(len(C.CATEGORIES), timeout=60)
+
+    def work(category):
+        together.wait()  # passes only when every category has got here
+        return spark.range(1).select(F.lit(category)).first()[0]
+
+    assert J._per_category(spark, work) == {c: c for c in C.CATEGORIES}
+
+
 def test_selected_keeps_top_when_none_pass(spark):
     ranked = spark.createDataFrame([("c", "a", 0.005, 1), ("c", "b", 0.004, 2)],
                                    "category string, feature string, importance double, rank int")
