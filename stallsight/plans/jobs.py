@@ -560,13 +560,15 @@ class OccupancyModels:
             chosen[c], M.fit_vector_forest(train[c], self.features[c].names, chosen[c], **self.forest)))
 
     def test_predictions(self) -> DataFrame:
-        parts = []
-        for c in C.CATEGORIES:
+        models = self.refitted
+
+        def predict(c: str) -> DataFrame:
             _, test = self.train_test(c)
-            names, model = self.refitted[c]
-            parts.append(model.transform(test).select(
+            return models[c][1].transform(test).select(
                 F.lit(c).alias("category"), "property_code",
-                F.col("label").alias("actual"), F.col("prediction").alias("predicted")))
+                F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
+
+        parts = [*_per_category(self.p.spark, predict).values()]
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
