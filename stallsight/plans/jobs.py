@@ -623,15 +623,16 @@ def score_occupancy_batch(spark: SparkSession, base_path: str, model_dir: str |
     """Store each category's refit model, load it back and score every property of ``period``, by default the latest month."""
     models = OccupancyModels(Portfolio(spark, base_path), period, forest=forest)
     model_dir = model_dir or run_folder(spark, "models")
-    parts = []
-    for c in C.CATEGORIES:
-        names, model = models.refitted[c]
+    refitted = models.refitted
+
+    def store_and_score(c: str) -> DataFrame:
         path = f"{model_dir}/{c.replace(' ', '_').lower()}"
-        model.write().overwrite().save(path)
-        loaded = PipelineModel.load(path)
-        parts.append(loaded.transform(models.features[c].rows).select(
+        refitted[c][1].write().overwrite().save(path)
+        return PipelineModel.load(path).transform(models.features[c].rows).select(
             F.lit(c).alias("category"), "property_code", F.lit(models.period).alias("period"),
-            F.col("prediction").alias("predicted")))
+            F.col("prediction").alias("predicted"))
+
+    parts = [*_per_category(spark, store_and_score).values()]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
