@@ -156,6 +156,23 @@ def test_forecast_features_hold_competitor_prices(spark):
     assert features["comp_price:2024"] == 0 and "comp_price:2022" not in features
 
 
+def test_features_take_one_row_per_month(spark):
+    # Made-up KPIs: p has no row in February and an unknown price in March, q has none before March.
+    rows = [(p, "Storage", dt.date(2024, m, 1), 4, 2, float(10 * m), 0, 0, price, 8.0, 0.0, 0.0)
+            for p, m, price in (("p", 1, 9.0), ("p", 3, None), ("q", 3, 7.0))]
+    kpis = spark.createDataFrame(rows, KPIS)
+    march = dt.date(2024, 3, 1)
+    lagged = M.build_lag_features(kpis, "Storage", march, 2, kpis.where("month(period) = 3").select("property_code"))
+    dated = M.build_features(kpis, None, "Storage", march)
+    january = [4, 2, 10, 0, 0, 9, 8, 0, 0]
+    assert {r["property_code"]: list(r["features"]) for r in lagged.rows.collect()} == {"p": [0] * 9 + january, "q": [0] * 18}
+    assert {r["property_code"]: (r["label"], list(r["features"])) for r in dated.rows.collect()} == {
+        "p": (30, january + [4, 2, 0, 0, 0, 8, 0, 0]), "q": (30, [0] * 9 + [4, 2, 0, 0, 7, 8, 0, 0])}
+    assert dated.names[9:12] == ["total_units:2024-03", "occupied_units:2024-03", "new_leases:2024-03"]
+    for features in (lagged, dated):  # a month's KPIs stay together on their way to the vector
+        assert "Generate" not in features.rows._jdf.queryExecution().toString()
+
+
 def test_scoring_and_model_shape_take_month_and_forest(spark, data_dir, tmp_path):
     base = f"{data_dir}/sf0.001"
     small = {"numTrees": 3, "maxDepth": 4}
