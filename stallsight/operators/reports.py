@@ -47,11 +47,28 @@ def _tagged_lines(rent_roll_rows: DataFrame, current: DataFrame, block_rows: int
     return reduced.join(current.select("upload_id", "portfolio", "period"), "upload_id")
 
 
+def report_outline(rent_roll_rows: DataFrame, current: DataFrame,
+                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Distinct header lines of current uploads, and one row per block for its lines of each other kind.
+
+    Sections and printed properties need no more of the lines than this.  A
+    job that wants both stores this small table and passes it to
+    :func:`report_lines` and :func:`header_lines`, so that the lines are
+    searched for headers only once.
+    """
+    return (_tagged_lines(rent_roll_rows, current, block_rows)
+            .select("upload_id", F.when(F.col("line_kind") == "header", F.col("row_no")).alias("row_no"),
+                    "block", "portfolio", "period", "line_kind", "header_code")
+            .distinct())
+
+
 def header_lines(rent_roll_rows: DataFrame, current: DataFrame,
-                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 block_rows: int = DEFAULT_BLOCK_ROWS, outline: DataFrame | None = None) -> DataFrame:
     """Distinct header lines of current uploads: ``upload_id, row_no, block, portfolio,
-    period, header_code``.  A filter before any shuffle keeps this table small."""
-    return (_tagged_lines(rent_roll_rows, current, block_rows)
+    period, header_code``.  A filter before any shuffle keeps this table small.
+    ``outline`` is the stored :func:`report_outline` of the same lines, if there is one."""
+    tagged = _tagged_lines(rent_roll_rows, current, block_rows) if outline is None else outline
+    return (tagged
             .filter(F.col("line_kind") == "header")
             .select("upload_id", "row_no", "block", "portfolio", "period", "header_code")
             .distinct())
@@ -71,10 +88,12 @@ def _carried_sections(tagged: DataFrame) -> DataFrame:
 
 
 def report_lines(rent_roll_rows: DataFrame, current: DataFrame,
-                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 block_rows: int = DEFAULT_BLOCK_ROWS, outline: DataFrame | None = None) -> DataFrame:
     """Distinct lines of current uploads, each with its class and section.
 
-    ``current`` holds ``upload_id, portfolio, period`` of the uploads to use.
+    ``current`` holds ``upload_id, portfolio, period`` of the uploads to use,
+    ``outline`` the stored :func:`report_outline` of the same lines and
+    blocks, if there is one.
     Output columns: ``upload_id, row_no, portfolio, period, code,
     description, market_rent, current_rent, lease_from, lease_to`` (as text),
     ``line_kind`` (``marker``, ``header`` or ``line``), ``header_code`` (the
@@ -82,7 +101,7 @@ def report_lines(rent_roll_rows: DataFrame, current: DataFrame,
     non-header line belongs to, null before the first header).
     """
     tagged = _tagged_lines(rent_roll_rows, current, block_rows)
-    carry = _carried_sections(tagged)
+    carry = _carried_sections(tagged if outline is None else outline)
     in_block = (Window.partitionBy("upload_id", "block").orderBy("row_no")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # Copies of a line share (upload_id, row_no) and are identical, so after

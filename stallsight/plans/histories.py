@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stallsight.operators import forecasts
 from stallsight.operators import histories as H
 from stallsight.operators import repeats
+from stallsight.operators import reports as R
 from stallsight.operators import response
 from stallsight.operators import restatements
 from stallsight.plans.jobs import Portfolio
@@ -32,6 +33,7 @@ def unit_relets(spark: SparkSession, base_path: str) -> DataFrame:
 def occupancy_by_days(spark: SparkSession, base_path: str) -> DataFrame:
     """Share of unit days let per property, category and month, next to the reported occupancy."""
     p = Portfolio(spark, base_path)
+    p.outline = durable(R.report_outline(p.src.rent_roll_rows, p.current))
     p.leases = durable(p.leases)  # the KPIs come from the stored leases too
     months = p.periods.agg(F.min("period"), F.max("period")).first()
     return H.occupancy_by_days(p.leases, H.lease_histories(p.leases), p.kpis, *months)

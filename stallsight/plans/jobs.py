@@ -37,6 +37,9 @@ from stallsight.sources.workbooks import decode_workbooks
 class Portfolio:
     """The derived tables of one landing area, built lazily on first use."""
 
+    #: Stored report outline, set by jobs that need both the lines and the printed properties.
+    outline: DataFrame | None = None
+
     def __init__(self, spark: SparkSession, base_path: str):
         self.spark = spark
         self.src = Sources.load(spark, base_path)
@@ -61,7 +64,7 @@ class Portfolio:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return R.report_lines(self.src.rent_roll_rows, self.current)
+        return R.report_lines(self.src.rent_roll_rows, self.current, outline=self.outline)
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -69,7 +72,7 @@ class Portfolio:
 
     @cached_property
     def properties(self) -> DataFrame:
-        return R.report_properties(R.header_lines(self.src.rent_roll_rows, self.current))
+        return R.report_properties(R.header_lines(self.src.rent_roll_rows, self.current, outline=self.outline))
 
     @cached_property
     def leases(self) -> DataFrame:

@@ -8,6 +8,7 @@ from stallsight.operators import kpis as K
 from stallsight.operators import leases as L
 from stallsight.operators import reports as R
 from stallsight.operators import uploads as U
+from stallsight.sources.storage import durable
 from stallsight.sources.tables import Sources
 
 LINE_SCHEMA = ("upload_id bigint, row_no int, code string, description string, market_rent double, "
@@ -71,6 +72,19 @@ def test_sections_follow_nearest_header_whatever_the_block_size(spark):
     assert len([r for r in expected if r == 20]) == 1
 
 
+def test_a_stored_outline_changes_no_line_or_header(spark):
+    lines, _ = _report(spark)
+    # Made-up copies of every line, a report without headers and one that nothing is known about.
+    lines = lines.unionByName(lines).unionByName(spark.createDataFrame([_line(2, 1, "I1", "Indoor Stall", 100, 90), _line(2, 9, None)], LINE_SCHEMA))
+    current = spark.createDataFrame([(1, None, dt.date(2023, 3, 1)), (2, "pf", None), (3, "pf", dt.date(2023, 3, 1))],
+                                    "upload_id bigint, portfolio string, period date")
+    for block in (1, 3, 8192):
+        outline = durable(R.report_outline(lines, current, block))
+        for read in (R.report_lines, R.header_lines):
+            with_outline, without = (sorted(map(str, read(lines, current, block, outline=o).collect())) for o in (outline, None))
+            assert with_outline == without and without
+
+
 def test_worked_example_kpis(spark):
     lines, current = _report(spark)
     leases = R.lease_rows(R.line_class(R.report_lines(lines, current)))

@@ -25,6 +25,12 @@ def test_let_days_and_kpis_share_the_stored_leases(spark, data_dir, monkeypatch)
     assert len(seen) == 1 and seen[0] and not any("rent_roll_rows" in f for f in seen[0])
 
 
+def test_let_days_take_printed_properties_from_the_stored_outline(spark, data_dir, monkeypatch):
+    seen = _inputs_of(monkeypatch, R, "report_properties")
+    histories.occupancy_by_days(spark, f"{data_dir}/sf0.001")
+    assert len(seen) == 1 and seen[0] and not any("rent_roll_rows" in f for f in seen[0])
+
+
 def test_misfiled_reports_compare_short_digests(spark, data_dir, monkeypatch):
     kept, real = [], repeats.durable
     monkeypatch.setattr(repeats, "durable", lambda df: kept.append(real(df)) or kept[-1])
