@@ -3,7 +3,7 @@
 from stallsight.operators import kpis as K
 from stallsight.operators import repeats
 from stallsight.operators import reports as R
-from stallsight.plans import histories, outputs
+from stallsight.plans import histories, outputs, stored
 
 
 def _inputs_of(monkeypatch, module, name):
@@ -31,6 +31,12 @@ def test_let_days_take_printed_properties_from_the_stored_outline(spark, data_di
     assert len(seen) == 1 and seen[0] and not any("rent_roll_rows" in f for f in seen[0])
 
 
+def test_released_reports_take_printed_properties_from_the_stored_outline(spark, data_dir, monkeypatch):
+    seen = _inputs_of(monkeypatch, R, "report_properties")
+    stored.release_pending_reports(spark, f"{data_dir}/sf0.001")
+    assert len(seen) == 1 and seen[0] and not any("_rows.parquet" in f for f in seen[0])
+
+
 def test_misfiled_reports_compare_short_digests(spark, data_dir, monkeypatch):
     kept, real = [], repeats.durable
     monkeypatch.setattr(repeats, "durable", lambda df: kept.append(real(df)) or kept[-1])
