release_pending_reports: compare held reports with those of their own month

Symptom: release_pending_reports hashed every line of every stored report to find out whether a held report repeats one of them.
Evidence: Hashing the 6.0 million stored lines was the job's most expensive stage: 74 of 277 CPU seconds, and 240 of the 528 MB shuffled, though a report can only repeat one of the same portfolio and month.
Fix: Stored reports of other portfolios and months are left out before their lines are hashed. Held reports and the reports beside them are compared as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1365 -> 1163 s, shuffle 5.44 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.53 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5876 -> 4173 s, shuffle 32.60 -> 18.70 GB, spill 0.00 -> 0.00 GB, read 19.49 -> 15.09 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1445 -> 1038 s, shuffle 4.82 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.53 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -23,6 +23,12 @@ def every_upload(stored: DataFrame, pending: DataFrame) -> DataFrame:
     return rows[0].unionByName(rows[1])
 
 
+def beside_pending(uploads: DataFrame) -> DataFrame:
+    """The pending uploads, and the stored ones of the same portfolio and month: no others can hold what they repeat."""
+    month = Window.partitionBy("portfolio", "period")
+    return uploads.withColumn("beside", F.max("pending").over(month)).where("beside").drop("beside")
+
+
 def line_digest(rows: DataFrame, leave_out: tuple[str, ...]) -> Column:
     """SHA-256 of a line's columns in the order of their names; nulls differ from every text."""
     def part(name: str) -> Column:

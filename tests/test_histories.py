@@ -1,6 +1,6 @@
 """Histories, responses and repeats on small made-up rows and against plainer ways to the same result."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +95,20 @@ def test_fingerprints_ignore_order_and_copies_but_no_space(spark):
     got = {r["upload_id"]: (r["lines"], r["fingerprint"]) for r in repeats.upload_fingerprints(rows.repartition(5)).collect()}
     assert got[1] == got[2] and got[1][0] == len(lines)
     assert len(set(got.values())) == 5
+
+
+def test_held_reports_repeat_only_reports_of_their_own_month(spark):
+    # Made-up uploads, among them some of an unknown portfolio and one without lines.
+    at = lambda k: datetime(2024, 5, k)
+    jan, feb = D(2024, 1, 1), D(2024, 2, 1)
+    uploads = spark.createDataFrame([
+        (1, False, "a", jan, at(1)), (2, False, "a", feb, at(1)), (3, False, None, jan, at(1)), (4, False, "b", jan, at(1)), (5, False, "a", jan, at(9)),
+        (1, True, "a", jan, at(2)), (7, True, None, jan, at(2)), (8, True, "c", jan, at(2)), (9, True, "c", jan, at(3)), (10, True, "a", jan, at(4))],
+        "upload_id long, pending boolean, portfolio string, period date, uploaded_at timestamp_ntz")
+    beside = repeats.beside_pending(uploads)
+    assert {r["upload_id"] for r in beside.filter("not pending").collect()} == {1, 3, 5}
+
+    rows = lambda *ids: spark.createDataFrame([(u, k, c) for u in ids for k, c in ((1, "U1"), (2, None))] * 2, "upload_id long, row_no int, code string")
+    verdicts = lambda known, lines: sorted(map(str, repeats.line_fingerprints(known, lines, rows(1, 7, 8, 9)).filter("pending").collect()))
+    every = verdicts(uploads, rows(1, 2, 3, 4, 5))
+    assert verdicts(beside, rows(1, 3, 5)) == every and len(every) == 5 and sum("is_repeat=True" in r for r in every) == 3
