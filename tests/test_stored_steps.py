@@ -37,6 +37,15 @@ def test_released_reports_take_printed_properties_from_the_stored_outline(spark,
     assert len(seen) == 1 and seen[0] and not any("_rows.parquet" in f for f in seen[0])
 
 
+def test_landed_reports_are_laid_out_once_and_only_for_new_months(spark, data_dir, monkeypatch):
+    seen, real = [], stored._kpis
+    monkeypatch.setattr(stored, "_kpis", lambda rows, current: seen.append((rows, current)) or real(rows, current))
+    stored.extend_kpi_history(spark, f"{data_dir}/sf0.001")
+    lines, fresh = seen[-1]
+    assert "cells" not in lines._jdf.queryExecution().optimizedPlan().toString()
+    assert not lines.isEmpty() and lines.join(fresh, "upload_id", "left_anti").isEmpty()
+
+
 def test_misfiled_reports_compare_short_digests(spark, data_dir, monkeypatch):
     kept, real = [], repeats.durable
     monkeypatch.setattr(repeats, "durable", lambda df: kept.append(real(df)) or kept[-1])
